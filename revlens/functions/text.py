@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word: anything but white space (Unicode spaces and U+001C-U+001F included).
-WORD_PATTERN = r"[^\s\p{Z}\x{1C}-\x{1F}\x{85}]+"
+WORD_PATTERN = r"[^\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]+"
 # A TF-IDF term: two or more letters, digits or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 # A word-count token: a word character, then word characters or apostrophes.

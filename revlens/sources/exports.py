@@ -20,7 +20,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from revlens.functions.missing import is_missing_text
 from revlens.functions.ratings import rating_value
@@ -63,9 +63,29 @@ def with_normalized_names(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(mapping) if mapping else df
 
 
+def _utc_timestamps(t: DataType) -> DataType:
+    if isinstance(t, TimestampNTZType):
+        return TimestampType()
+    if isinstance(t, ArrayType):
+        return ArrayType(_utc_timestamps(t.elementType), t.containsNull)
+    return t
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table whose zone-less timestamps are read as UTC instants.
+
+    The exports store timestamps as UTC microseconds without a zone flag;
+    reading them with a TIMESTAMP schema keeps the stored instant whatever
+    the session time zone.
+    """
+    schema = spark.read.parquet(path).schema
+    fixed = StructType([StructField(f.name, _utc_timestamps(f.dataType), f.nullable) for f in schema.fields])
+    return spark.read.schema(fixed).parquet(path) if fixed != schema else spark.read.parquet(path)
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """One export, names normalized, with the physical row identity attached."""
-    df = spark.read.parquet(path)
+    df = read_table(spark, path)
     df = df.select("*",
                    F.xxhash64(F.col("_metadata.file_path")).alias("_file"),
                    F.col("_metadata.row_index").alias("_pos"))
