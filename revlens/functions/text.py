@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]+"
 # A TF-IDF term: two or more letters, digits or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
-# A word-count token: a word character, then word characters or apostrophes.
-CLOUD_TOKEN_PATTERN = r"(?U)\w[\w']*"
+# A word-count token: a word character (letter, digit or underscore), then
+# word characters or apostrophes.
+CLOUD_TOKEN_PATTERN = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
+# A token made only of decimal digits.
+DIGITS_PATTERN = r"^\p{Nd}+$"
 # A trailing possessive 's, in any case.
 POSSESSIVE_PATTERN = r"(?i)'s$"
 
