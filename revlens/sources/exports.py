@@ -83,6 +83,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(fixed).parquet(path) if fixed != schema else spark.read.parquet(path)
 
 
+def export_schema(spark: SparkSession, path: str) -> StructType:
+    """The declared schema of an export (timestamps as UTC instants)."""
+    schema = spark.read.parquet(path).schema
+    return StructType([StructField(f.name, _utc_timestamps(f.dataType), f.nullable) for f in schema.fields])
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """One export, names normalized, with the physical row identity attached."""
     df = read_table(spark, path)
@@ -102,7 +108,7 @@ def review_rows(export: DataFrame, source: str) -> DataFrame:
         else:
             cols.append(F.lit(None).alias(std))
     cols.append(rating_value("reviews_rating", raw_text=isinstance(raw, StringType)).alias("rating"))
-    cols += [F.col("_file"), F.col("_pos")]
+    cols += [F.col(c) for c in ("_file", "_pos") if c in export.columns]
     return export.select(*cols)
 
 
