@@ -116,6 +116,17 @@ def compare_models(pred: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame
                      _weighted("p").alias("precision"), _weighted("r").alias("recall"), _weighted("f").alias("f1"))
 
 
+def _with_group(pred: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The table and its grouping keys; an ungrouped table gets one constant key."""
+    if by:
+        return pred, list(by)
+    return pred.withColumn("_all", F.lit(0)), ["_all"]
+
+
+def _without_group(out: DataFrame, by: Sequence[str]) -> DataFrame:
+    return out if by else out.drop("_all")
+
+
 def score_counts(pred: DataFrame, by: Sequence[str]) -> DataFrame:
     """Positives and negatives per group and distinct score (map-side combined)."""
     return pred.groupBy(*by, "score").agg(F.count_if(F.col("label") == 1).alias("pos"),
@@ -167,6 +178,8 @@ def roc_curve(pred: DataFrame, by: Sequence[str] = (), drop_intermediate: bool =
     found by equi-joins on the sequence number, not by a one-task window.
     Groups with a single class give no rows.
     """
+    out_by = list(by)
+    pred, by = _with_group(pred, by)
     counts = score_counts(pred, by)
     run = _descending_totals(counts, by, buckets).withColumn("_seq", F.col("_seq") + 1)
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
@@ -189,8 +202,9 @@ def roc_curve(pred: DataFrame, by: Sequence[str] = (), drop_intermediate: bool =
         pts = running_totals(pts, by, [F.col("_seq")],
                              F.floor(F.col("_seq") / F.lit(1 << 16)), sums=(), seq_name="_kept")
         pts = pts.withColumn("_seq", F.col("_kept"))
-    return pts.select(*by, F.col("_seq").cast("int").alias("seq"), F.col("score").alias("threshold"),
-                      (F.col("neg_cum") / F.col("_N")).alias("fpr"), (F.col("pos_cum") / F.col("_P")).alias("tpr"))
+    out = pts.select(*by, F.col("_seq").cast("int").alias("seq"), F.col("score").alias("threshold"),
+                     (F.col("neg_cum") / F.col("_N")).alias("fpr"), (F.col("pos_cum") / F.col("_P")).alias("tpr"))
+    return _without_group(out, out_by)
 
 
 def score_histogram(pred: DataFrame, by: Sequence[str] = (), bins: int = 50) -> DataFrame:
@@ -199,7 +213,8 @@ def score_histogram(pred: DataFrame, by: Sequence[str] = (), bins: int = 50) ->
     A constant score widens the range by 0.5 each side; the last bin holds
     the maximum; empty bins are rows with n = 0.
     """
-    by = list(by)
+    out_by = list(by)
+    pred, by = _with_group(pred, by)
     stats = pred.groupBy(*by).agg(F.min("score").alias("_lo0"), F.max("score").alias("_hi0"))
     same = F.col("_lo0") == F.col("_hi0")
     stats = stats.select(*by, F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
@@ -210,9 +225,10 @@ def score_histogram(pred: DataFrame, by: Sequence[str] = (), bins: int = 50) ->
               .agg(F.count(F.lit(1)).alias("n")))
     grid = stats.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, by + ["bin"], "left")
-    return out.select(*by, "bin", (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("left_edge"),
-                      (F.col("_lo") + F.col("bin") * F.col("_w")).alias("right_edge"),
-                      F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    out = out.select(*by, "bin", (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("left_edge"),
+                     (F.col("_lo") + F.col("bin") * F.col("_w")).alias("right_edge"),
+                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    return _without_group(out, out_by)
 
 
 def minmax_scale(df: DataFrame, col: str = "score", by: Sequence[str] = (), out: str = "scaled") -> DataFrame:
