@@ -14,6 +14,8 @@ from revlens.plans.sqlparts import (EXPORT_ROWS_SQL, TEXT_PRESENT_SQL, WITH_CORP
 from revlens.sources.exports import (EXPORTS, is_complete, read_export, read_reviews, source_rank,
                                      table_path)
 from revlens.functions.ratings import parse_rating_lenient
+from revlens.session import work_folder
+from revlens.sources.csv import read_csv, write_csv
 
 
 def complete(df: DataFrame) -> DataFrame:
@@ -48,6 +50,27 @@ AUGMENTED_CORPUS_SQL = WITH_CORPUS_SQL + """
 SELECT review_id, source, text, rating, label, sentiment FROM corpus"""
 
 
+def labelled_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the labelled corpus as a folder of CSV parts and read it back.
+
+    The export is what downstream tools receive: one header line, text
+    quoted wherever it holds commas, quotes or line breaks. Reading the folder
+    back (one task per written part, since multi-line records cannot be split)
+    and casting by column name gives the corpus rows unchanged, which is the
+    proof that the export loses nothing.
+    """
+    folder = work_folder(spark, "labelled-csv")
+    write_csv(augmented_corpus(spark, data_dir), folder)
+    back = read_csv(spark, folder, na_values=())
+    return back.select(F.col("review_id").cast("bigint").alias("review_id"), "source", "text",
+                       F.col("rating").cast("double").alias("rating"), F.col("label").cast("int").alias("label"),
+                       "sentiment")
+
+
+# The read-back equals the corpus exactly.
+LABELLED_CSV_EXPORT_SQL = AUGMENTED_CORPUS_SQL
+
+
 def class_share(df: DataFrame, col: str = "sentiment", by: tuple[str, ...] = ()) -> DataFrame:
     """Count and percentage (two decimals, half up) of each class, per group.
 

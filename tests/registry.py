@@ -6,6 +6,7 @@ from revlens.streaming import ingest as streaming_ingest
 WITH_SQL = {
     "augmented_corpus": (corpus.augmented_corpus, corpus.AUGMENTED_CORPUS_SQL),
     "augmented_class_share": (corpus.augmented_class_share, corpus.AUGMENTED_CLASS_SHARE_SQL),
+    "labelled_csv_export": (corpus.labelled_csv_export, corpus.LABELLED_CSV_EXPORT_SQL),
     "class_share_by_source": (corpus.class_share_by_source, corpus.CLASS_SHARE_BY_SOURCE_SQL),
     "export_columns_normalized": (corpus.export_columns_normalized, corpus.EXPORT_COLUMNS_NORMALIZED_SQL),
     "union_exports_by_name": (corpus.union_exports_by_name, corpus.UNION_EXPORTS_BY_NAME_SQL),

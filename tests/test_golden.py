@@ -159,7 +159,7 @@ def test_attach_text_first_keeps_row_count(spark):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed integer."""
+    """Plain-Python MurmurHash3 x86 32-bit, as a signed integer."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed & 0xFFFFFFFF
     n = len(data) // 4
     for i in range(n):
@@ -187,7 +187,7 @@ def murmur3_32(data: bytes, seed: int = 42) -> int:
     return h - (1 << 32) if h >= 1 << 31 else h
 
 
-def test_hashed_counts_match_reference_murmur3(spark):
+def test_hashed_counts_match_plain_murmur3(spark):
     texts = ["Très bien, très BIEN", "good tablet good", "", "naïve café_au_lait 42 x"]
     df = tokenize(spark.createDataFrame(list(enumerate(texts)), "id INT, text STRING"), "text", "terms")
     got = Counter()
