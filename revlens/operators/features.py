@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
@@ -32,6 +33,30 @@ def tokenize(df: DataFrame, col: str = "text", out: str = "terms") -> DataFrame:
     return df.withColumn(out, terms(col))
 
 
+def kept_terms(df: DataFrame, text_col: str = "text", out: str = "terms") -> DataFrame:
+    """Tokenized rows without the raw text, persisted (memory, spilling to disk).
+
+    A fit reads its rows several times (vocabulary, row count, transform and
+    every solver pass); tokenizing long texts is the costly part, so it is
+    done once. The text itself is dropped first: only the term lists are
+    kept, which is what every later pass reads.
+    """
+    return tokenize(spread(df), text_col, out).drop(text_col).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split into at least as many partitions as the cluster has cores.
+
+    A scan of a few large, unsplittable files (one row group each) yields
+    fewer tasks than cores, and per-row text work would then run on a few
+    of them. Only in that case are the rows redistributed; a scan that
+    already has enough partitions is left alone, so large inputs never pay
+    for an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def term_statistics(df: DataFrame, terms_col: str = "terms", weight: str | None = None) -> DataFrame:
     """Per term: total occurrences and rows containing it, in one aggregation.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import evaluation as ev
-from revlens.operators.features import fit_tfidf, hashing_tf, tokenize
+from revlens.operators.features import fit_tfidf, hashing_tf, kept_terms
 from revlens.operators.models import (fit_kernel_svm, fit_linear_svm, fit_logistic, fit_logistic_elastic_net,
                                       fit_naive_bayes, score_rows)
 from revlens.operators.prepare import union_all
@@ -28,8 +28,7 @@ OUTPUT = ["review_id", "source", "label", "score", "prediction"]
 
 def split_features(spark: SparkSession, data_dir: str, max_features: int = MAX_FEATURES):
     """(tfidf model, training rows with features, test rows with features)."""
-    rows = tokenize(labelled_split(spark, data_dir), "text", "terms")
-    rows = rows.withColumn("_key", F.concat_ws(":", *ROW_KEY))
+    rows = kept_terms(labelled_split(spark, data_dir).withColumn("_key", F.concat_ws(":", *ROW_KEY)))
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     tfidf = fit_tfidf(train, "terms", max_features)
@@ -67,7 +66,7 @@ def kernel_svm_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_feature_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on hashed term counts times IDF (no vocabulary cap)."""
-    rows = tokenize(labelled_split(spark, data_dir), "text", "terms")
+    rows = kept_terms(labelled_split(spark, data_dir))
     tf = hashing_tf(rows, "terms", out="tf")
     train = tf.filter(F.col("split") == "train")
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=0).fit(train)
@@ -110,8 +109,7 @@ def curve_subsets(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42
     rank among a fold's training rows follows one seeded shuffle, so taking
     the first ``size`` ranks gives nested subsets.
     """
-    rows = tokenize(labelled_folds(spark, data_dir, k, seed), "text", "terms")
-    rows = rows.withColumn("_key", F.concat_ws(":", *ROW_KEY)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept_terms(labelled_folds(spark, data_dir, k, seed).withColumn("_key", F.concat_ws(":", *ROW_KEY)))
     slim = rows.select("_key", "fold", *ROW_KEY)
     member = slim.withColumn("vf", F.explode(F.array(*[F.lit(f) for f in range(k)]))).filter(
         F.col("vf") != F.col("fold"))
