@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import terms
 from revlens.functions.vectors import vector_entries
+from revlens.operators.partitioning import spread
 
 HASH_BUCKETS = 262144
 
 
 def tokenize(df: DataFrame, col: str = "text", out: str = "terms") -> DataFrame:
     """Lower-case runs of two or more letters, digits or underscores."""
-    return df.withColumn(out, terms(col))
+    return spread(df).withColumn(out, terms(col))
 
 
 def kept_terms(df: DataFrame, text_col: str = "text", out: str = "terms") -> DataFrame:
@@ -41,20 +42,7 @@ def kept_terms(df: DataFrame, text_col: str = "text", out: str = "terms") -> Dat
     done once. The text itself is dropped first: only the term lists are
     kept, which is what every later pass reads.
     """
-    return tokenize(spread(df), text_col, out).drop(text_col).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` split into at least as many partitions as the cluster has cores.
-
-    A scan of a few large, unsplittable files (one row group each) yields
-    fewer tasks than cores, and per-row text work would then run on a few
-    of them. Only in that case are the rows redistributed; a scan that
-    already has enough partitions is left alone, so large inputs never pay
-    for an extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return tokenize(df, text_col, out).drop(text_col).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def term_statistics(df: DataFrame, terms_col: str = "terms", weight: str | None = None) -> DataFrame:

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import DIGITS_PATTERN, cloud_tokens, words
+from revlens.operators.partitioning import spread
 
 
 def explode_words(df: DataFrame, col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """One row per whitespace-separated word with its 1-based position."""
-    return df.select(*keep, F.posexplode(words(col)).alias("_pos", "word")).select(
+    return spread(df).select(*keep, F.posexplode(words(col)).alias("_pos", "word")).select(
         *keep, (F.col("_pos") + 1).cast("int").alias("position"), "word")
 
 
@@ -31,7 +33,7 @@ def _not_stop(tokens: DataFrame, token_col: str, stopwords: DataFrame | None) ->
 
 def cloud_token_rows(df: DataFrame, col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """One row per word-count token (possessive 's stripped, case kept)."""
-    return df.select(*keep, F.explode(cloud_tokens(col)).alias("token"))
+    return spread(df).select(*keep, F.explode(cloud_tokens(col)).alias("token"))
 
 
 def word_frequencies(df: DataFrame, col: str = "text", top: int = 200, stopwords: DataFrame | None = None,
@@ -95,21 +97,32 @@ def collocations(df: DataFrame, col: str = "text", threshold: float = 30.0,
     word is a stop word or all digits; word counts and the token total use
     the tokens that remain after those drops.
     """
-    toks = df.select(F.transform(cloud_tokens(col), lambda t: F.lower(t)).alias("t"))
-    pairs = toks.select(F.explode(F.arrays_zip(
-        F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(0))).alias("first"),
-        F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(0))).alias("second"))).alias("p")).select("p.first", "p.second")
-    pairs = pairs.filter(~F.col("first").rlike(DIGITS_PATTERN) & ~F.col("second").rlike(DIGITS_PATTERN))
-    pairs = _not_stop(_not_stop(pairs, "first", stopwords), "second", stopwords)
-    pair_counts = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
-    unigrams = toks.select(F.explode("t").alias("token")).filter(~F.col("token").rlike(DIGITS_PATTERN))
-    unigrams = _not_stop(unigrams, "token", stopwords)
-    word_counts = unigrams.groupBy("token").agg(F.count(F.lit(1)).alias("c"))
+    # One explode gives every token with its successor (NULL at the end), so
+    # word counts (second IS NULL) and pair counts come from one aggregation.
+    toks = spread(df).select(F.transform(cloud_tokens(col), lambda t: F.lower(t)).alias("t"))
+    nxt = F.concat(F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(0))), F.array(F.lit(None).cast("string")))
+    at = toks.select(F.explode(F.arrays_zip(F.col("t").alias("token"), nxt.alias("next"))).alias("p"))
+    at = at.select("p.token", "p.next").filter(~F.col("token").rlike(DIGITS_PATTERN))
+    at = _not_stop(at, "token", stopwords)
+    pair_ok = F.col("next").isNotNull() & ~F.col("next").rlike(DIGITS_PATTERN)
+    if stopwords is not None:
+        stop = F.broadcast(stopwords.select(F.lower(F.col(stopwords.columns[0])).alias("_stop")).distinct())
+        at = at.join(stop, F.lower(F.col("next")) == F.col("_stop"), "left").withColumn(
+            "_pair", pair_ok & F.col("_stop").isNull()).drop("_stop")
+    else:
+        at = at.withColumn("_pair", pair_ok)
+    entries = F.array(F.struct(F.col("token").alias("first"), F.lit(None).cast("string").alias("second")),
+                      F.when(F.col("_pair"), F.struct(F.col("token").alias("first"), F.col("next").alias("second"))))
+    counted = (at.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+               .groupBy(F.col("e.first").alias("first"), F.col("e.second").alias("second"))
+               .agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK))
+    word_counts = counted.filter(F.col("second").isNull()).select("first", F.col("n").alias("c"))
+    pair_counts = counted.filter(F.col("second").isNotNull())
     total = word_counts.agg(F.sum("c")).first()[0] or 0
     if total == 0:
         return pair_counts.select("first", "second", "n", F.lit(None).cast("double").alias("score")).limit(0)
-    c1 = word_counts.select(F.col("token").alias("first"), F.col("c").alias("c1"))
-    c2 = word_counts.select(F.col("token").alias("second"), F.col("c").alias("c2"))
+    c1 = word_counts.select("first", F.col("c").alias("c1"))
+    c2 = word_counts.select(F.col("first").alias("second"), F.col("c").alias("c2"))
     scored = pair_counts.join(c1, "first").join(c2, "second")
     score = collocation_score(F.col("n").cast("double"), F.col("c1").cast("double"), F.col("c2").cast("double"),
                               F.lit(float(total)))
