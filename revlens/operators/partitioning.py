@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest table that is broadcast on a caller's say-so (after counting it).
+MAX_BROADCAST_ROWS = 100_000
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -16,3 +20,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint only if it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows; a larger table is
+    returned unchanged and joined by shuffle.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -2,7 +2,7 @@
 most used words, and two-word collocations scored by a likelihood ratio.
 
 All counting is grouped aggregation with map-side combine; stop words come
-from a small fixed table and are joined by broadcast.
+from a small table that Spark broadcasts by its size estimate.
 """
 
 from __future__ import annotations
@@ -24,10 +24,14 @@ def explode_words(df: DataFrame, col: str = "text", keep: Sequence[str] = ()) ->
 
 
 def _not_stop(tokens: DataFrame, token_col: str, stopwords: DataFrame | None) -> DataFrame:
-    """Drop tokens whose lower case is a stop word (broadcast of a fixed list)."""
+    """Drop tokens whose lower case is a stop word.
+
+    A stop list is small, so Spark's size estimate broadcasts it; no hint
+    is forced, so an unexpectedly large list falls back to a shuffled join.
+    """
     if stopwords is None:
         return tokens
-    stop = F.broadcast(stopwords.select(F.lower(F.col(stopwords.columns[0])).alias("_stop")).distinct())
+    stop = stopwords.select(F.lower(F.col(stopwords.columns[0])).alias("_stop")).distinct()
     return tokens.join(stop, F.lower(F.col(token_col)) == F.col("_stop"), "left_anti")
 
 
@@ -106,7 +110,7 @@ def collocations(df: DataFrame, col: str = "text", threshold: float = 30.0,
     at = _not_stop(at, "token", stopwords)
     pair_ok = F.col("next").isNotNull() & ~F.col("next").rlike(DIGITS_PATTERN)
     if stopwords is not None:
-        stop = F.broadcast(stopwords.select(F.lower(F.col(stopwords.columns[0])).alias("_stop")).distinct())
+        stop = stopwords.select(F.lower(F.col(stopwords.columns[0])).alias("_stop")).distinct()
         at = at.join(stop, F.lower(F.col("next")) == F.col("_stop"), "left").withColumn(
             "_pair", pair_ok & F.col("_stop").isNull()).drop("_stop")
     else:

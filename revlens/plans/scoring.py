@@ -281,7 +281,8 @@ def misclassified_reviews(spark: SparkSession, data_dir: str, k: int = 100) -> D
 
     The per-model top-k is a ranked window with a limit, which Spark turns
     into a per-partition limit before the shuffle. Only those rows, at most
-    ``k`` per model, are then joined to the exports for their text.
+    ``k`` per model, are then joined to the exports for their text; adaptive
+    execution sees how small they are and broadcasts them.
     """
     scored = _scored(spark, data_dir).filter(F.col("label") != F.col("prediction"))
     conf = F.when(F.col("model").isin(*MARGIN_MODELS), F.abs("score")).otherwise(F.abs(F.col("score") - 0.5))
@@ -290,7 +291,7 @@ def misclassified_reviews(spark: SparkSession, data_dir: str, k: int = 100) -> D
            .select("model", F.col("rank").cast("int").alias("rank"), "review_id", "label", "score", "source"))
     rows = read_reviews(spark, data_dir)
     texts = union_all(*[r.select("review_id", "source", "text") for r in rows.values()])
-    joined = texts.join(F.broadcast(top), ["review_id", "source"], "inner")
+    joined = texts.join(top, ["review_id", "source"], "inner")
     out = joined.dropDuplicates(["model", "rank"])
     return out.select("model", "rank", "review_id", "label", "score", "text")
 
