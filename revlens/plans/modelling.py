@@ -103,51 +103,53 @@ CURVE_MODELS = {"logistic_regression": fit_logistic, "naive_bayes": fit_naive_ba
 
 
 def curve_subsets(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42):
-    """(rows with folds, ranked training memberships, subset sizes).
+    """(rows with folds, training memberships, subset sizes).
 
     Each row is training data for the k - 1 folds it does not belong to; its
     rank among a fold's training rows follows one seeded shuffle, so taking
-    the first ``size`` ranks gives nested subsets.
+    the first ``size`` ranks gives nested subsets. The membership table holds
+    one row per (row, validation fold) with the row's terms, so every subset
+    is a filter of one persisted table rather than a join.
     """
     rows = kept_terms(labelled_folds(spark, data_dir, k, seed).withColumn("_key", F.concat_ws(":", *ROW_KEY)))
-    slim = rows.select("_key", "fold", *ROW_KEY)
-    member = slim.withColumn("vf", F.explode(F.array(*[F.lit(f) for f in range(k)]))).filter(
+    member = rows.withColumn("vf", F.explode(F.array(*[F.lit(f) for f in range(k)]))).filter(
         F.col("vf") != F.col("fold"))
-    ranked = seeded_rank(member, ["vf"], ["_key"], seed, "curve", out="rank").select("_key", "vf", "rank")
-    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
-    n_train0 = ranked.filter(F.col("vf") == 0).count()
+    member = seeded_rank(member, ["vf"], ["_key"], seed, "curve", out="rank")
+    member = member.select("_key", "vf", "rank", "label", "terms").persist(StorageLevel.MEMORY_AND_DISK)
+    n_train0 = member.filter(F.col("vf") == 0).count()
     sizes = [int(f * n_train0) for f in CURVE_FRACTIONS]
-    return rows, ranked, sizes
+    return rows, member, sizes
 
 
-def _curve_point(rows: DataFrame, ranked: DataFrame, model: str, size: int, fold: int) -> tuple:
-    keys = ranked.filter((F.col("vf") == fold) & (F.col("rank") <= size)).select("_key")
-    subset = rows.join(keys, "_key", "inner")
+def _curve_point(rows: DataFrame, member: DataFrame, model: str, size: int, fold: int) -> tuple:
+    subset = member.filter((F.col("vf") == fold) & (F.col("rank") <= size))
     valid = rows.filter(F.col("fold") == fold)
     tfidf = fit_tfidf(subset, "terms", MAX_FEATURES)
     train_f = tfidf.transform(subset).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = CURVE_MODELS[model](train_f)
-    acc = F.avg((F.col("label") == F.col("prediction")).cast("double"))
-    train_score = score_rows(fitted, train_f).agg(acc).first()[0]
-    valid_score = score_rows(fitted, tfidf.transform(valid)).agg(acc).first()[0]
+    both = union_all(score_rows(fitted, train_f).select(F.lit(True).alias("_train"), "label", "prediction"),
+                     score_rows(fitted, tfidf.transform(valid)).select(F.lit(False).alias("_train"), "label",
+                                                                       "prediction"))
+    acc = both.groupBy("_train").agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a"))
+    scores = {r["_train"]: r["a"] for r in acc.collect()}
     train_f.unpersist()
-    return model, size, fold, train_score, valid_score
+    return model, size, fold, scores.get(True), scores.get(False)
 
 
 def learning_curve_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
-                          parallel_fits: int = 4) -> DataFrame:
+                          parallel_fits: int = 8) -> DataFrame:
     """Training and validation accuracy per model, training size and fold.
 
     Every point fits its own vocabulary, IDF and model on its subset. Fits are
-    independent Spark jobs; a few run at once from a small thread pool so the
-    cluster stays busy while each one waits on its driver-side steps.
+    independent Spark jobs; several run at once from a small thread pool so
+    the cluster stays busy while each one waits on its driver-side steps.
     """
-    rows, ranked, sizes = curve_subsets(spark, data_dir, k, seed)
+    rows, member, sizes = curve_subsets(spark, data_dir, k, seed)
     tasks = [(m, s, f) for m in CURVE_MODELS for s in sizes for f in range(k)]
     with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-        results = list(pool.map(lambda t: _curve_point(rows, ranked, *t), tasks))
+        results = list(pool.map(lambda t: _curve_point(rows, member, *t), tasks))
     rows.unpersist()
-    ranked.unpersist()
+    member.unpersist()
     return spark.createDataFrame(
         results, "model STRING, size BIGINT, fold INT, train_score DOUBLE, validation_score DOUBLE")
 
