@@ -17,12 +17,13 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
+from pyspark.ml.feature import (IDF, CountVectorizerModel, ElementwiseProduct, HashingTF, IDFModel, Normalizer,
+                                SQLTransformer)
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.text import terms
+from revlens.functions.text import TERM_PATTERN, terms
 from revlens.functions.vectors import vector_entries
 from revlens.operators.partitioning import spread
 
@@ -74,6 +75,51 @@ def fit_vocabulary(df: DataFrame, terms_col: str = "terms", max_features: int =
     return top.select("term", idx.cast("int").alias("idx"), "total", "df")
 
 
+def fit_count_vectorizer(train: DataFrame, terms_col: str = "terms", max_features: int = 5000,
+                         out: str = "tf") -> CountVectorizerModel:
+    """Term counts over the ``max_features`` most frequent training terms.
+
+    The vocabulary is chosen here (ties broken by term, so it is the same on
+    every run) and handed to MLlib's ``CountVectorizerModel``, which counts
+    each row's known terms and ignores the rest.
+    """
+    terms_ = [r["term"] for r in fit_vocabulary(train, terms_col, max_features).orderBy("idx").collect()]
+    return CountVectorizerModel.from_vocabulary(terms_, inputCol=terms_col, outputCol=out)
+
+
+def fit_idf(train: DataFrame, input_col: str = "tf", out: str = "features") -> IDFModel:
+    """IDF weights ln((n + 1) / (df + 1)) fitted on training rows (one pass)."""
+    return IDF(inputCol=input_col, outputCol=out, minDocFreq=0).fit(train)
+
+
+def fit_text_pipeline(train: DataFrame, features: str = "tfidf", classifier=None, text_col: str = "text",
+                      max_features: int = 5000, num_features: int = HASH_BUCKETS) -> PipelineModel:
+    """A fitted feature pipeline (and classifier), applied with ``transform``.
+
+    ``features='tfidf'``: terms, capped vocabulary counts, times (idf + 1),
+    unit length. ``features='hashed'``: terms, hashed counts, times idf.
+    Every stage is fitted on ``train`` only. ``classifier`` is an unfitted
+    MLlib estimator reading ``features`` and ``label``; its model becomes the
+    last stage.
+    """
+    spark = train.sparkSession
+    tokens = SQLTransformer(statement=f"SELECT *, regexp_extract_all(lower(`{text_col}`), "
+                                      f"'{TERM_PATTERN.replace(chr(92), chr(92) * 2)}', 0) AS terms FROM __THIS__")
+    rows = tokens.transform(train)
+    if features == "tfidf":
+        stages = [tokens] + fit_tfidf(rows, "terms", max_features).pipeline(spark).stages
+    elif features == "hashed":
+        tf = HashingTF(numFeatures=num_features, inputCol="terms", outputCol="_tf")
+        stages = [tokens, tf, fit_idf(tf.transform(rows), "_tf", "features")]
+    else:
+        raise ValueError(f"unknown features {features!r}")
+    model = PipelineModel(stages=stages)
+    if classifier is not None:
+        fitted = classifier.fit(model.transform(train).withColumn("label", F.col("label").cast("double")))
+        model = PipelineModel(stages=[*stages, fitted])
+    return model
+
+
 def idf_value(n_rows, df_col):
     """ln((n + 1) / (df + 1)), the smoothed inverse document frequency."""
     return F.log((F.lit(n_rows) + 1) / (F.col(df_col) + 1))

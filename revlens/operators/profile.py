@@ -95,3 +95,21 @@ def value_counts(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
+    """Rows ordered by ``keys``; NULLs always last, whatever the direction.
+
+    A global sort samples the keys to pick range boundaries and then sorts
+    each range in its own task, so it scales with the data.
+    """
+    asc = [ascending] * len(keys) if isinstance(ascending, bool) else list(ascending)
+    order = [F.col(_q(k)).asc_nulls_last() if a else F.col(_q(k)).desc_nulls_last() for k, a in zip(keys, asc)]
+    return df.orderBy(*order)
+
+
+def head(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None,
+         ascending: bool | Sequence[bool] = True) -> DataFrame:
+    """The first ``n`` rows; with an order, a top-k (each task keeps its own
+    best ``n`` rows, and only those are merged)."""
+    return (sort_rows(df, order_by, ascending) if order_by else df).limit(n)

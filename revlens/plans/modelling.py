@@ -7,8 +7,6 @@ afterwards; test rows are scored by a map-only transform.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark import StorageLevel
 from pyspark.ml.feature import IDF
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +17,10 @@ from revlens.operators.features import fit_tfidf, hashing_tf, kept_terms
 from revlens.operators.models import (fit_kernel_svm, fit_linear_svm, fit_logistic, fit_logistic_elastic_net,
                                       fit_naive_bayes, score_rows)
 from revlens.operators.prepare import union_all
-from revlens.operators.sampling import seeded_rank
-from revlens.plans.sampling import ROW_KEY, labelled_folds, labelled_split
+from revlens.operators.validation import learning_curve
+from revlens.operators.validation import learning_curve_summary as summarize_curve
+from revlens.plans.corpus import corpus_rows
+from revlens.plans.sampling import ROW_KEY, labelled_split
 
 MAX_FEATURES = 5000
 OUTPUT = ["review_id", "source", "label", "score", "prediction"]
@@ -97,68 +97,35 @@ def sentiment_model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
                                                "recall", "f1", "support", "accuracy")
 
 
-# Fractions of the training rows used for the learning curve.
-CURVE_FRACTIONS = (0.1, 0.325, 0.55, 0.775, 1.0)
-CURVE_MODELS = {"logistic_regression": fit_logistic, "naive_bayes": fit_naive_bayes}
+def _tfidf_fit(fit_model):
+    """A learning-curve fit: vocabulary, IDF and model on the subset's rows."""
+    def fit(train: DataFrame):
+        tfidf = fit_tfidf(train, "terms", MAX_FEATURES)
+        train_f = tfidf.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+        fitted = fit_model(train_f)
+        return (lambda df: score_rows(fitted, tfidf.transform(df)), train_f.unpersist)
+    return fit
 
 
-def curve_subsets(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42):
-    """(rows with folds, training memberships, subset sizes).
+CURVE_MODELS = {"logistic_regression": _tfidf_fit(fit_logistic), "naive_bayes": _tfidf_fit(fit_naive_bayes)}
 
-    Each row is training data for the k - 1 folds it does not belong to; its
-    rank among a fold's training rows follows one seeded shuffle, so taking
-    the first ``size`` ranks gives nested subsets. The membership table holds
-    one row per (row, validation fold) with the row's terms, so every subset
-    is a filter of one persisted table rather than a join.
-    """
-    rows = kept_terms(labelled_folds(spark, data_dir, k, seed).withColumn("_key", F.concat_ws(":", *ROW_KEY)))
-    member = rows.withColumn("vf", F.explode(F.array(*[F.lit(f) for f in range(k)]))).filter(
-        F.col("vf") != F.col("fold"))
-    member = seeded_rank(member, ["vf"], ["_key"], seed, "curve", out="rank")
-    member = member.select("_key", "vf", "rank", "label", "terms").persist(StorageLevel.MEMORY_AND_DISK)
-    n_train0 = member.filter(F.col("vf") == 0).count()
-    sizes = [int(f * n_train0) for f in CURVE_FRACTIONS]
-    return rows, member, sizes
-
-
-def _curve_point(rows: DataFrame, member: DataFrame, model: str, size: int, fold: int) -> tuple:
-    subset = member.filter((F.col("vf") == fold) & (F.col("rank") <= size))
-    valid = rows.filter(F.col("fold") == fold)
-    tfidf = fit_tfidf(subset, "terms", MAX_FEATURES)
-    train_f = tfidf.transform(subset).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = CURVE_MODELS[model](train_f)
-    both = union_all(score_rows(fitted, train_f).select(F.lit(True).alias("_train"), "label", "prediction"),
-                     score_rows(fitted, tfidf.transform(valid)).select(F.lit(False).alias("_train"), "label",
-                                                                       "prediction"))
-    acc = both.groupBy("_train").agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a"))
-    scores = {r["_train"]: r["a"] for r in acc.collect()}
-    train_f.unpersist()
-    return model, size, fold, scores.get(True), scores.get(False)
-
-
-def learning_curve_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
-                          parallel_fits: int = 8) -> DataFrame:
+
+def learning_curve_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Training and validation accuracy per model, training size and fold.
 
-    Every point fits its own vocabulary, IDF and model on its subset. Fits are
-    independent Spark jobs; several run at once from a small thread pool so
-    the cluster stays busy while each one waits on its driver-side steps.
+    Every point fits its own vocabulary, IDF and model on its subset of the
+    labelled corpus; rows are tokenized once and kept for all 50 fits.
     """
-    rows, member, sizes = curve_subsets(spark, data_dir, k, seed)
-    tasks = [(m, s, f) for m in CURVE_MODELS for s in sizes for f in range(k)]
-    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-        results = list(pool.map(lambda t: _curve_point(rows, member, *t), tasks))
+    rows = kept_terms(corpus_rows(spark, data_dir).filter(F.col("label").isNotNull()))
+    rows = rows.select(*ROW_KEY, "review_id", "label", "terms")
+    curve = learning_curve(rows, CURVE_MODELS, ["review_id", *ROW_KEY], "label", k, seed)
     rows.unpersist()
-    member.unpersist()
-    return spark.createDataFrame(
-        results, "model STRING, size BIGINT, fold INT, train_score DOUBLE, validation_score DOUBLE")
+    return curve
 
 
 def learning_curve_summary_of(curve: DataFrame) -> DataFrame:
     """Mean and population deviation over folds, per model and size."""
-    return curve.groupBy("model", "size").agg(
-        F.avg("train_score").alias("train_mean"), F.stddev_pop("train_score").alias("train_std"),
-        F.avg("validation_score").alias("validation_mean"), F.stddev_pop("validation_score").alias("validation_std"))
+    return summarize_curve(curve)
 
 
 def learning_curve_summary(spark: SparkSession, data_dir: str) -> DataFrame:

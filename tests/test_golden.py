@@ -244,3 +244,34 @@ def test_kernel_svm_learns_xor_that_linear_svm_cannot(spark):
     linear = score_rows(fit_linear_svm(df, max_iter=50), df).agg(acc).first()[0]
     assert kernel > 0.95
     assert linear < 0.8
+
+
+def test_sort_rows_puts_nulls_last_and_head_is_top_k(spark):
+    from revlens.operators.profile import head, sort_rows
+    df = spark.createDataFrame([(3.0,), (None,), (1.0,), (5.0,)], "rating DOUBLE")
+    assert [r[0] for r in sort_rows(df, ["rating"]).collect()] == [1.0, 3.0, 5.0, None]
+    assert [r[0] for r in sort_rows(df, ["rating"], False).collect()] == [5.0, 3.0, 1.0, None]
+    assert [r[0] for r in head(df, 2, ["rating"], False).collect()] == [5.0, 3.0]
+
+
+def test_text_pipeline_matches_tfidf_and_scores_like_direct_fit(spark, tiny):
+    from pyspark.ml.classification import NaiveBayes
+    from revlens.operators.features import fit_count_vectorizer, fit_idf, fit_text_pipeline
+    from revlens.operators.models import predict, predict_score
+    model = fit_tfidf(tiny, "terms", 5000)
+    direct = {r["id"]: r["features"] for r in model.transform(tiny).collect()}
+    piped = fit_text_pipeline(tiny.drop("terms"), "tfidf")
+    for r in piped.transform(tiny.drop("terms")).collect():
+        assert np.allclose(r["features"].toArray(), direct[r["id"]].toArray())
+    with_nb = fit_text_pipeline(tiny.drop("terms"), "tfidf", NaiveBayes(smoothing=1.0))
+    assert with_nb.transform(tiny.drop("terms")).select("prediction").count() == 3
+    cv = fit_count_vectorizer(tiny, "terms", 2)
+    assert cv.vocabulary == ["good", "tablet"]
+    idf = fit_idf(cv.transform(tiny), "tf", "w")
+    assert list(idf.idf) == pytest.approx([math.log(4 / 3), 0.0])
+    hashed = fit_text_pipeline(tiny.drop("terms"), "hashed")
+    assert hashed.transform(tiny.drop("terms")).select("features").count() == 3
+    nb = fit_naive_bayes(model.transform(tiny))
+    feats = model.transform(tiny)
+    assert "prediction" in predict(nb, feats).columns and "score" not in predict(nb, feats).columns
+    assert "score" in predict_score(nb, feats).columns and "prediction" not in predict_score(nb, feats).columns
