@@ -7,6 +7,8 @@ afterwards; test rows are scored by a map-only transform.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.feature import IDF
 from pyspark.sql import DataFrame, SparkSession
@@ -76,12 +78,20 @@ def hashed_feature_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_benchmark_models(train: DataFrame) -> dict:
-    """The three classifiers of the benchmark, fitted on the same rows."""
-    return {
-        "logistic_regression": fit_logistic(train),
-        "naive_bayes": fit_naive_bayes(train),
-        "svm_rbf": fit_kernel_svm(train, key="_key"),
+    """The three classifiers of the benchmark, fitted on the same rows.
+
+    The fits are independent Spark jobs and run at the same time: each
+    iterative solver spends part of every step on the driver, and the others
+    use the executors meanwhile.
+    """
+    fits = {
+        "logistic_regression": lambda: fit_logistic(train),
+        "naive_bayes": lambda: fit_naive_bayes(train),
+        "svm_rbf": lambda: fit_kernel_svm(train, key="_key"),
     }
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        futures = {name: pool.submit(fit) for name, fit in fits.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def sentiment_model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
