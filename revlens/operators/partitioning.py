@@ -10,16 +10,17 @@ MAX_BROADCAST_ROWS = 100_000
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` split into at least as many partitions as the cluster has cores.
+    """``df`` split over the cluster's cores when its scan yields too few tasks.
 
     A scan of a few large, unsplittable files (one row group each) yields
     fewer tasks than cores, and per-row text work would then run on a few
-    of them. Only in that case are the rows redistributed; a scan that
-    already has enough partitions is left alone, so large inputs never pay
-    for an extra shuffle.
+    of them. Only when at least half the cores would sit idle are the rows
+    redistributed (round-robin, to one partition per core); a scan that
+    already keeps most cores busy is left alone, so large inputs never pay
+    for an extra shuffle of their text.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
