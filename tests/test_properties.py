@@ -197,3 +197,19 @@ def test_stream_ingest_survives_a_stop_between_batches(spark, sf001):
     cols = ["review_id", "text", "rating", "label", "sentiment"]
     assert 0 < partial <= got.count()
     assert normalize_rows(got.select(*cols).collect()) == normalize_rows(expected.select(*cols).collect())
+
+
+def test_elastic_net_scores_are_probabilities_for_every_test_row(spark, sf001):
+    pred = modelling.elastic_net_sentiment_model(spark, sf001)
+    split = sampling.train_test_assignment(spark, sf001)
+    rows = pred.collect()
+    assert len(rows) == split.filter(F.col("split") == "test").count()
+    assert all(0.0 <= r["score"] <= 1.0 and r["prediction"] == int(r["score"] > 0.5) for r in rows)
+
+
+def test_kernel_svm_margins_give_predictions_for_every_test_row(spark, sf0001):
+    pred = modelling.kernel_svm_sentiment_model(spark, sf0001)
+    split = sampling.train_test_assignment(spark, sf0001)
+    rows = pred.collect()
+    assert len(rows) == split.filter(F.col("split") == "test").count()
+    assert all(r["prediction"] == int(r["score"] > 0) for r in rows)
