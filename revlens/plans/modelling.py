@@ -24,47 +24,53 @@ from revlens.operators.validation import learning_curve
 from revlens.operators.validation import learning_curve_summary as summarize_curve
 from revlens.plans.corpus import corpus_rows
 from revlens.plans.sampling import ROW_KEY, labelled_split
+from revlens.session import materialize
 
 MAX_FEATURES = 5000
 OUTPUT = ["review_id", "source", "label", "score", "prediction"]
 
 
 def split_features(spark: SparkSession, data_dir: str, max_features: int = MAX_FEATURES):
-    """(tfidf model, training rows with features, test rows with features)."""
+    """(tfidf model, training rows with features, test rows with features, cached tables).
+
+    The cached tables (tokenized rows, training features) serve the fits'
+    repeated passes; callers release them once their result is saved.
+    """
     rows = kept_terms(labelled_split(spark, data_dir).withColumn("_key", F.concat_ws(":", *ROW_KEY)))
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     tfidf = fit_tfidf(train, "terms", max_features)
     train_f = tfidf.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-    return tfidf, train_f, tfidf.transform(test)
+    return tfidf, train_f, tfidf.transform(test), (rows, train_f)
 
 
-def _score_test(fitted, test_f: DataFrame) -> DataFrame:
-    return score_rows(fitted, test_f).select(*OUTPUT)
+def _score_test(fitted, test_f: DataFrame, cached=()) -> DataFrame:
+    """Test rows with score and prediction, saved; the fit's caches released."""
+    return materialize(score_rows(fitted, test_f).select(*OUTPUT), *cached)
 
 
 def logistic_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logistic regression (C = 1) on TF-IDF; test rows with P(POSITIVE)."""
-    _, train, test = split_features(spark, data_dir)
-    return _score_test(fit_logistic(train), test)
+    _, train, test, cached = split_features(spark, data_dir)
+    return _score_test(fit_logistic(train), test, cached)
 
 
 def elastic_net_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression with a strong L1/L2 penalty, 10 iterations."""
-    _, train, test = split_features(spark, data_dir)
-    return _score_test(fit_logistic_elastic_net(train), test)
+    _, train, test, cached = split_features(spark, data_dir)
+    return _score_test(fit_logistic_elastic_net(train), test, cached)
 
 
 def linear_svm_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM (hinge loss, L2 0.1, 10 iterations); test rows with margins."""
-    _, train, test = split_features(spark, data_dir)
-    return _score_test(fit_linear_svm(train), test)
+    _, train, test, cached = split_features(spark, data_dir)
+    return _score_test(fit_linear_svm(train), test, cached)
 
 
 def kernel_svm_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """RBF-kernel SVM (Nystroem approximation, 256 landmarks); test margins."""
-    _, train, test = split_features(spark, data_dir)
-    return _score_test(fit_kernel_svm(train, key="_key"), test)
+    _, train, test, cached = split_features(spark, data_dir)
+    return _score_test(fit_kernel_svm(train, key="_key"), test, cached)
 
 
 def hashed_feature_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +96,7 @@ def hashed_feature_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     train_f = compact(train).persist(StorageLevel.MEMORY_AND_DISK)
     test_f = compact(tf.filter(F.col("split") == "test"))
-    return _score_test(fit_logistic(train_f, features="_compact"), test_f)
+    return _score_test(fit_logistic(train_f, features="_compact"), test_f, (rows, train_f))
 
 
 def fit_benchmark_models(train: DataFrame) -> dict:
@@ -112,15 +118,16 @@ def fit_benchmark_models(train: DataFrame) -> dict:
 
 def sentiment_model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and class on the test rows: precision, recall, F1, support, accuracy."""
-    _, train, test = split_features(spark, data_dir)
+    _, train, test, cached = split_features(spark, data_dir)
     models = fit_benchmark_models(train)
     preds = union_all(*[score_rows(m, test).select(F.lit(name).alias("model"), "label", "score", "prediction")
                         for name, m in models.items()])
     report = ev.classification_report(preds, ["model"])
     acc = report.filter(F.col("row_name") == "accuracy").select("model", F.col("f1").alias("accuracy"))
     per_class = report.filter(F.col("row_name").isin("NEGATIVE", "POSITIVE"))
-    return per_class.join(acc, "model").select("model", F.col("row_name").alias("sentiment"), "precision",
-                                               "recall", "f1", "support", "accuracy")
+    out = per_class.join(acc, "model").select("model", F.col("row_name").alias("sentiment"), "precision",
+                                              "recall", "f1", "support", "accuracy")
+    return materialize(out, *cached)
 
 
 def _tfidf_fit(fit_model):

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -56,6 +56,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame, *release: DataFrame) -> DataFrame:
+    """``df`` computed now, written as a Parquet table in a new folder under
+    the shared checkpoint root, and read back.
+
+    Lineage is cut there, so the cached tables ``df`` was computed from can
+    be released at once (``release``) instead of lingering for as long as
+    the result is referenced; a lost executor costs a re-read of the written
+    result, not a recomputation. The plan runs once (an RDD checkpoint of an
+    uncached plan would run it twice). Meant for results of costly jobs.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, "result")
+    df.write.parquet(path)
+    for cached in release:
+        cached.unpersist()
+    return spark.read.parquet(path)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
