@@ -21,6 +21,11 @@ LOCAL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Local mode runs every executor thread inside this one JVM, so it needs
+    # more than the 1 GB default heap; JVM log warnings go to stderr so they
+    # never mix with a job's printed output.
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-Xlog:disable -Xlog:all=warning:stderr",
 }
 
 
