@@ -17,6 +17,7 @@ from revlens.operators.prepare import attach_text, cast_columns, drop_missing, l
 from revlens.operators.profile import describe_numeric
 from revlens.operators.text import explode_words
 
+# Made-up review texts and labels for the test.
 TINY = [("Good good tablet", 1), ("bad tablet", 0), ("A good tablet!", 1)]
 
 
@@ -59,6 +60,7 @@ def test_unknown_terms_give_zero_vector_and_prior_score(spark, tiny):
         assert r["score"] == pytest.approx(2 / 3)
 
 
+# Made-up (label, score) pairs for the test.
 METRIC_ROWS = [(1, 0.9), (1, 0.8), (0, 0.8), (1, 0.6), (1, 0.4), (1, 0.35), (0, 0.3), (0, 0.1)]
 
 
