@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.ordering import quantile_buckets, running_totals
@@ -154,18 +154,30 @@ def roc_auc(pred: DataFrame, by: Sequence[str] = (), buckets: int = 64) -> DataF
 
 
 def roc_auc_binned(pred: DataFrame, by: Sequence[str] = (), bins: int = 1 << 16) -> DataFrame:
-    """AUC from a fixed number of score bins, one pass over the rows.
+    """AUC from a fixed number of score bins, in one pass over the rows.
 
     Scores map monotonically into (-1, 1) by s / (1 + |s|) and then into
-    ``bins`` equal bins, so any real-valued score works. Ties inside a bin
-    count half, which bounds the error by half the share of positive-negative
-    pairs sharing a bin. The bin table is at most ``bins`` rows per group.
+    ``bins`` equal bins, so any real-valued score works. One aggregation
+    counts positives and negatives per group and bin (map-side combined);
+    the running sum then runs over that table, which has at most ``bins``
+    rows per group whatever the data size, so a window per group is safe.
+    Ties inside a bin count half, which bounds the error by half the share
+    of positive-negative pairs sharing a bin. NULL for a one-class group.
     """
+    out_by = list(by)
+    pred, by = _with_group(pred, by)
     s = F.col("score")
     squashed = s / (F.abs(s) + 1)
-    binned = pred.withColumn("score", F.least(F.floor((squashed + 1) / 2 * bins), F.lit(bins - 1)).cast("double"))
-    out = roc_auc(binned, by)
-    return out.withColumnRenamed("auc", "auc_approx")
+    b = F.least(F.floor((squashed + 1) / 2 * bins), F.lit(bins - 1)).cast("int")
+    counts = pred.filter(s.isNotNull()).groupBy(*by, b.alias("_bin")).agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    above = Window.partitionBy(*by).orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, 0)
+    run = counts.withColumn("pos_cum", F.sum("pos").over(above))
+    area = F.sum(F.col("neg") * (F.col("pos_cum") - F.col("pos") / 2.0))
+    agg = run.groupBy(*by).agg(area.alias("_area"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    out = agg.select(*by, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
+                                 F.col("_area") / (F.col("_p") * F.col("_n"))).alias("auc_approx"))
+    return _without_group(out, out_by)
 
 
 def roc_curve(pred: DataFrame, by: Sequence[str] = (), drop_intermediate: bool = True,
