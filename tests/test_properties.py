@@ -213,3 +213,38 @@ def test_kernel_svm_margins_give_predictions_for_every_test_row(spark, sf0001):
     rows = pred.collect()
     assert len(rows) == split.filter(F.col("split") == "test").count()
     assert all(r["prediction"] == int(r["score"] > 0) for r in rows)
+
+
+def test_roc_points_are_monotone_and_end_at_one(spark, sf0001):
+    pts = scoring.roc_curve_points(spark, sf0001).collect()
+    for model in {r["model"] for r in pts}:
+        mine = sorted((r for r in pts if r["model"] == model), key=lambda r: r["seq"])
+        assert [r["seq"] for r in mine] == list(range(1, len(mine) + 1))
+        assert (mine[0]["fpr"], mine[0]["tpr"]) == (0.0, 0.0)
+        assert (mine[-1]["fpr"], mine[-1]["tpr"]) == pytest.approx((1.0, 1.0))
+        for a, b in zip(mine, mine[1:]):
+            assert b["fpr"] >= a["fpr"] and b["tpr"] >= a["tpr"] and b["threshold"] < a["threshold"]
+
+
+def test_histogram_bins_sum_to_rows(spark, sf0001):
+    from revlens.plans.scoring import scored_rows
+    bins = scoring.score_histogram_bins(spark, sf0001).collect()
+    rows = scored_rows(spark, sf0001).groupBy("model", "label").count().collect()
+    for r in rows:
+        mine = [b for b in bins if b["model"] == r["model"] and b["label"] == r["label"]]
+        assert len(mine) == 50 and sum(b["n"] for b in mine) == r["count"]
+
+
+def test_tfidf_rows_have_unit_length_and_test_terms_stay_out(spark, sf0001):
+    from revlens.plans.features import tfidf_feature_weights
+    # Copies of a row (same review_id and source) each contribute a unit-length row.
+    lengths = (tfidf_feature_weights(spark, sf0001).groupBy("review_id", "source")
+               .agg(F.sum(F.col("weight") * F.col("weight")).alias("sq")).collect())
+    copies = {(r["review_id"], r["source"]): r["count"] for r in augmented_corpus(spark, sf0001)
+              .filter(F.col("label").isNotNull()).groupBy("review_id", "source").count().collect()}
+    assert lengths and all(abs(r["sq"] - copies[(r["review_id"], r["source"])]) < 1e-9 for r in lengths)
+    tfidf, train, test, cached = modelling.split_features(spark, sf0001)
+    train_terms = {r["t"] for r in train.select(F.explode("terms").alias("t")).distinct().collect()}
+    assert set(tfidf.terms) <= train_terms
+    for c in cached:
+        c.unpersist()
