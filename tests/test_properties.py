@@ -248,3 +248,15 @@ def test_tfidf_rows_have_unit_length_and_test_terms_stay_out(spark, sf0001):
     assert set(tfidf.terms) <= train_terms
     for c in cached:
         c.unpersist()
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_fold_assignment_job_keeps_class_mix(spark, data_root, dataset):
+    data_dir = os.path.join(data_root, dataset)
+    folds = sampling.stratified_fold_assignment(spark, data_dir)
+    labelled = augmented_corpus(spark, data_dir).filter(F.col("label").isNotNull()).count()
+    assert folds.count() == labelled
+    sizes = folds.groupBy("label", "fold").count().collect()
+    for lab in (0, 1):
+        counts = [r["count"] for r in sizes if r["label"] == lab]
+        assert len(counts) == 5 and max(counts) - min(counts) <= 1
