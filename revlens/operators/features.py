@@ -46,18 +46,25 @@ def kept_terms(df: DataFrame, text_col: str = "text", out: str = "terms") -> Dat
     return tokenize(df, text_col, out).drop(text_col).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def term_statistics(df: DataFrame, terms_col: str = "terms", weight: str | None = None) -> DataFrame:
+def term_statistics(df: DataFrame, terms_col: str = "terms", weight: str | None = None,
+                    count_rows: bool = False) -> DataFrame:
     """Per term: total occurrences and rows containing it, in one aggregation.
 
     Each row contributes its terms (for the total) and its distinct terms
     (for the document frequency) to a single explode, so one shuffle by term
-    computes both; partial aggregation absorbs very common terms.
+    computes both; partial aggregation absorbs very common terms. With
+    ``count_rows`` every row also adds one entry under a NULL term, whose
+    ``df`` is then the (weighted) number of rows.
     """
     w = F.col(weight) if weight else F.lit(1)
     occ = F.transform(F.col(terms_col), lambda t: F.struct(t.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("d")))
     doc = F.transform(F.array_distinct(F.col(terms_col)),
                       lambda t: F.struct(t.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("d")))
-    entries = df.select(w.alias("_w"), F.explode(F.concat(occ, doc)).alias("e"))
+    parts = [occ, doc]
+    if count_rows:
+        parts.append(F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).alias("o"),
+                                      F.lit(1).alias("d"))))
+    entries = df.select(w.alias("_w"), F.explode(F.concat(*parts)).alias("e"))
     return entries.groupBy(F.col("e.term").alias("term")).agg(
         F.sum(F.col("e.o") * F.col("_w")).cast("bigint").alias("total"),
         F.sum(F.col("e.d") * F.col("_w")).cast("bigint").alias("df"))
@@ -158,15 +165,17 @@ class TfidfModel:
 
 def fit_tfidf(train: DataFrame, terms_col: str = "terms", max_features: int = 5000,
               weight: str | None = None) -> TfidfModel:
-    """Fit vocabulary and IDF on ``train`` only (``weight`` counts each row that many times)."""
-    if weight:
-        stats = term_statistics(train, terms_col, weight)
-        top = stats.orderBy(F.desc("total"), F.asc("term")).limit(max_features)
-        n_rows = train.agg(F.sum(weight)).first()[0] or 0
-    else:
-        top = fit_vocabulary(train, terms_col, max_features)
-        n_rows = train.count()
-    vocab = top.orderBy(F.desc("total"), F.asc("term")).select("term", "df").collect()
+    """Fit vocabulary and IDF on ``train`` only (``weight`` counts each row that many times).
+
+    One aggregation gives the term statistics and, under a NULL term, the
+    row count; the top terms and that count come back in one small result.
+    """
+    stats = term_statistics(train, terms_col, weight, count_rows=True)
+    top = stats.filter(F.col("term").isNotNull()).orderBy(F.desc("total"), F.asc("term")).limit(max_features)
+    rows = stats.filter(F.col("term").isNull())
+    result = top.unionByName(rows).select("term", "total", "df").collect()
+    n_rows = next((r["df"] for r in result if r["term"] is None), 0) or 0
+    vocab = sorted((r for r in result if r["term"] is not None), key=lambda r: (-r["total"], r["term"]))
     idf = [math.log((n_rows + 1) / (r["df"] + 1)) for r in vocab]
     return TfidfModel([r["term"] for r in vocab], idf, int(n_rows), terms_col)
 
