@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 CELLS = 24  # three tables of eight
 ROUNDS = 12
 GROUP_LOAD = 10
-RETRIES = 4
 PIECE_END = r"\n|(?<=[.!?]) "
 LOWEST = -(1 << 63)
 
@@ -38,13 +37,14 @@ def _cell(n: Column, x: Column, k: Column) -> Column:
 
 
 def _falls_in(digest: Column, cell: Column) -> Column:
-    """Whether the digest belongs to the cell; it has one in each table."""
-    bits = F.call_function("shiftrightunsigned", digest, F.shiftright(cell, 3) * 3)
-    return bits.bitwiseAND(F.lit(7)) == cell.bitwiseAND(F.lit(7))
+    """Whether the digest belongs to the cell; three of its bits pick one in each table."""
+    return digest.bitwiseAND(cell["bits"]) == cell["value"]
 
 
 def _cells() -> Column:
-    return F.sequence(F.lit(0), F.lit(CELLS - 1))
+    return F.array(*[
+        F.struct(F.lit(7 << 3 * table).cast("long").alias("bits"), F.lit(slot << 3 * table).cast("long").alias("value"))
+        for table in range(CELLS // 8) for slot in range(8)])
 
 
 def sketch(items: Column) -> Column:
@@ -65,8 +65,8 @@ def peel(difference: Column) -> Column:
         return F.array_distinct(F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["x"]) == c["k"])))
 
     def take(state: Column, singles: Column) -> Column:
-        rest = F.transform(state["cells"], lambda c, i: F.aggregate(
-            F.filter(singles, lambda s: _falls_in(s["x"], i)), c,
+        rest = F.zip_with(state["cells"], _cells(), lambda c, place: F.aggregate(
+            F.filter(singles, lambda s: _falls_in(s["x"], place)), c,
             lambda left, s: _cell(left["n"] - s["n"], left["x"].bitwiseXOR(s["x"]), left["k"].bitwiseXOR(s["k"]))))
         return F.struct(rest.alias("cells"), (state["found"] + F.size(singles)).alias("found"))
 
@@ -77,27 +77,41 @@ def peel(difference: Column) -> Column:
         lambda state: F.when(~F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["x"] != 0)), state["found"]))
 
 
+def _in_groups(a: Column, b: Column, groups: Column, shift: int, count: Callable[[Column, Column], Column]) -> Column:
+    """The sum of ``count`` over groups of digests, dealt out by their bits."""
+
+    def part(items: Column, g: Column) -> Column:
+        return F.filter(items, lambda d: F.pmod(F.shiftright(d, shift), groups) == g)
+
+    return F.aggregate(F.sequence(F.lit(0).cast("long"), groups - 1), F.lit(0), lambda total, g: total + _with(
+        F.struct(part(a, g).alias("a"), part(b, g).alias("b")), lambda both: count(both["a"], both["b"])))
+
+
 def differing(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """How many digests are in one of ``a``, ``b`` only.
 
-    After the two ready sketches, larger ones are tried. The few
-    differences that no try can peel are counted from the digests.
+    If the two ready sketches hold too much, the digests are dealt into groups
+    with a sketch each, and a group that fails again into two larger halves.
+    What not even those can peel, such as digests that share all their cells,
+    is counted from the digests.
     """
 
-    def larger(attempt: int) -> Column:
-        def group(g: Column, groups: Column) -> Column:
-            def part(items: Column) -> Column:
-                return _with(F.filter(items, lambda d: F.pmod(F.shiftright(d, 12), groups) == g), sketch)
+    def peeled(x: Column, y: Column) -> Column:
+        return peel(subtract(sketch(x), sketch(y)))
+
+    def exact(x: Column, y: Column) -> Column:
+        return F.size(F.array_except(x, y)) + F.size(F.array_except(y, x))
 
-            return peel(subtract(part(a), part(b)))
+    def group(x: Column, y: Column) -> Column:
+        halves = _in_groups(x, y, F.lit(2).cast("long"), 50, lambda p, q: F.coalesce(peeled(p, q), exact(p, q)))
+        return F.coalesce(peeled(x, y), halves)
 
-        needed = F.ceil((F.size(a) + F.size(b)) / F.lit(GROUP_LOAD)) * (1 << attempt)
-        return _with(needed, lambda groups: F.aggregate(
-            F.sequence(F.lit(0).cast("long"), groups - 1), F.lit(0),
-            lambda total, g: F.when(total.isNotNull(), total + group(g, groups))))
+    def few(x: Column, y: Column) -> Column:
+        return _with(F.ceil((F.size(x) + F.size(y) + 1) / F.lit(GROUP_LOAD)), lambda n: _in_groups(x, y, n, 32, group))
 
-    exact = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
-    return F.coalesce(peel(subtract(sketch_a, sketch_b)), *[larger(k) for k in range(RETRIES)], exact)
+    # Two levels of groups: every digest is looked at once for each group of its level.
+    larger = _with(F.ceil(F.sqrt((F.size(a) + F.size(b)) / F.lit(GROUP_LOAD))), lambda n: _in_groups(a, b, n, 12, few))
+    return F.coalesce(peel(subtract(sketch_a, sketch_b)), larger)
 
 
 def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
