@@ -63,9 +63,9 @@ class FMIndex:
     tree with one bit row for each bit of a letter."""
 
     def __init__(self, letters: np.ndarray):
-        self.order = suffix_array(letters)
+        self.order = np.r_[len(letters), suffix_array(letters)]  # the empty suffix comes first
         column = np.where(self.order > 0, letters[self.order - 1], 0)
-        self.before = np.r_[0, np.cumsum(np.bincount(letters, minlength=int(letters.max()) + 1))]
+        self.before = np.r_[0, 1 + np.cumsum(np.bincount(letters, minlength=int(letters.max()) + 1))]
         self.levels = max(1, int(letters.max()).bit_length())
         self.zeros = []
         for level in range(self.levels - 1, -1, -1):
