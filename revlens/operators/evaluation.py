@@ -233,7 +233,7 @@ def score_histogram(pred: DataFrame, by: Sequence[str] = (), bins: int = 50) ->
                          F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
     stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     b = F.least(F.floor((F.col("score") - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins)).cast("int")
-    counts = (pred.select(*by, "score").join(stats, by, "inner").groupBy(*by, b.alias("bin"))
+    counts = (pred.select(*by, "score").join(F.broadcast(stats), by, "inner").groupBy(*by, b.alias("bin"))
               .agg(F.count(F.lit(1)).alias("n")))
     grid = stats.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, by + ["bin"], "left")
@@ -248,7 +248,7 @@ def minmax_scale(df: DataFrame, col: str = "score", by: Sequence[str] = (), out:
     keys = list(by) or ["_all"]
     src = df if by else df.withColumn("_all", F.lit(0))
     stats = src.groupBy(*keys).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    j = src.join(stats, keys, "left")
+    j = src.join(F.broadcast(stats), keys, "left")  # a row for each group
     scaled = F.when(F.col("_hi") != F.col("_lo"), (F.col(col) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
     res = j.withColumn(out, scaled).drop("_lo", "_hi")
     return res if by else res.drop("_all")

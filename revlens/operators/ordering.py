@@ -26,7 +26,7 @@ def quantile_buckets(df: DataFrame, by: Sequence[str], key: str, buckets: int) -
     if not by:
         df = df.withColumn("_all", F.lit(0))
     edges = df.groupBy(*keys).agg(F.percentile_approx(F.col(key), fractions, 10 * buckets).alias("_edges"))
-    joined = df.join(edges, keys, "left")
+    joined = df.join(F.broadcast(edges), keys, "left")  # a row for each group
     if not by:
         joined = joined.drop("_all")
     bucket = F.size(F.filter("_edges", lambda e: e < F.col(key)))

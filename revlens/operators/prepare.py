@@ -15,7 +15,6 @@ from pyspark.sql.types import StringType
 from revlens.functions.missing import is_missing_value
 from revlens.functions.ratings import (label_sentiment_name, parse_rating_lenient, parse_rating_strict,
                                        rating_label, SENTIMENT_NAMES)
-from revlens.operators.partitioning import broadcast_if_small
 
 
 def _q(name: str) -> str:
@@ -110,11 +109,11 @@ def rating_lookup(spark: SparkSession) -> DataFrame:
 def lookup_join(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Left join to a small lookup table; the right key is dropped.
 
-    The lookup (a handful of literal rows) is broadcast once its row count is
-    checked, so ``df`` is never shuffled for it; keys compare numerically.
+    Keys compare numerically. Spark broadcasts the lookup if its size estimate
+    allows it, so a handful of literal rows never makes ``df`` shuffle.
     """
     cond = F.col(left_on).cast("double") == F.col(right_on).cast("double")
-    return df.join(broadcast_if_small(lookup), cond, "left").drop(right_on)
+    return df.join(lookup, cond, "left").drop(right_on)
 
 
 def attach_text(df: DataFrame, texts: DataFrame, on: str = "title", text_col: str = "text",

@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import DIGITS_PATTERN, cloud_tokens, words
-from revlens.operators.partitioning import spread
 
 
 def explode_words(df: DataFrame, col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """One row per whitespace-separated word with its 1-based position."""
-    return spread(df).select(*keep, F.posexplode(words(col)).alias("_pos", "word")).select(
+    return df.select(*keep, F.posexplode(words(col)).alias("_pos", "word")).select(
         *keep, (F.col("_pos") + 1).cast("int").alias("position"), "word")
 
 
@@ -37,7 +36,7 @@ def _not_stop(tokens: DataFrame, token_col: str, stopwords: DataFrame | None) ->
 
 def cloud_token_rows(df: DataFrame, col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """One row per word-count token (possessive 's stripped, case kept)."""
-    return spread(df).select(*keep, F.explode(cloud_tokens(col)).alias("token"))
+    return df.select(*keep, F.explode(cloud_tokens(col)).alias("token"))
 
 
 def word_frequencies(df: DataFrame, col: str = "text", top: int = 200, stopwords: DataFrame | None = None,
@@ -98,12 +97,11 @@ def collocations(df: DataFrame, col: str = "text", threshold: float = 30.0,
     """Adjacent word pairs within a text that co-occur far above chance.
 
     Pairs are taken before stop words are removed and then dropped if either
-    word is a stop word or all digits; word counts and the token total use
-    the tokens that remain after those drops.
+    word is a stop word or all digits. The token total counts every token.
     """
     # One explode gives every token with its successor (NULL at the end), so
     # word counts (second IS NULL) and pair counts come from one aggregation.
-    toks = spread(df).select(F.transform(cloud_tokens(col), lambda t: F.lower(t)).alias("t"))
+    toks = df.select(F.transform(cloud_tokens(col), lambda t: F.lower(t)).alias("t"))
     nxt = F.concat(F.slice("t", 2, F.greatest(F.size("t") - 1, F.lit(0))), F.array(F.lit(None).cast("string")))
     at = toks.select(F.explode(F.arrays_zip(F.col("t").alias("token"), nxt.alias("next"))).alias("p"))
     at = at.select("p.token", "p.next").filter(~F.col("token").rlike(DIGITS_PATTERN))
@@ -122,7 +120,7 @@ def collocations(df: DataFrame, col: str = "text", threshold: float = 30.0,
                .agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK))
     word_counts = counted.filter(F.col("second").isNull()).select("first", F.col("n").alias("c"))
     pair_counts = counted.filter(F.col("second").isNotNull())
-    total = word_counts.agg(F.sum("c")).first()[0] or 0
+    total = toks.agg(F.sum(F.size("t"))).first()[0] or 0
     if total == 0:
         return pair_counts.select("first", "second", "n", F.lit(None).cast("double").alias("score")).limit(0)
     c1 = word_counts.select("first", F.col("c").alias("c1"))

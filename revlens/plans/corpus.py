@@ -26,7 +26,7 @@ def corpus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Augmented, labelled corpus in the standard review shape.
 
     Columns: source, review_id, product_id, text, title, username, written,
-    added, rating, label, sentiment, _file, _pos. One row per complete primary
+    added, rating, label, sentiment, _content. One row per complete primary
     row and per complete supplement row rated 3 or lower; copies stay.
     """
     rows = read_reviews(spark, data_dir)

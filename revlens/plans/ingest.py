@@ -77,16 +77,18 @@ def newest_per_review(rows: DataFrame) -> DataFrame:
         "review_id", *[F.col(f"_w.{c}").alias(c) for c in STORE_COLUMNS if c != "review_id"])
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Committed version folders of a store, oldest first (any Hadoop file system)."""
+def _versions(spark: SparkSession, path: str) -> tuple[list[str], int]:
+    """Committed version folders of a store, oldest first, and the number of the
+    newest folder, committed or not (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-    return sorted(n for n in names
-                  if n.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{n}/_SUCCESS")))
+        return [], 0
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
+    names = [n for n in names if n[:1] == "v" and n[1:].isdigit()]
+    committed = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{n}/_SUCCESS"))]
+    return committed, max((int(n[1:]) for n in names), default=0)
 
 
 def upsert_reviews(spark: SparkSession, store: str, incoming: DataFrame) -> str:
@@ -94,13 +96,14 @@ def upsert_reviews(spark: SparkSession, store: str, incoming: DataFrame) -> str:
 
     Each merge writes a complete new version folder (the previous one stays
     readable until the write commits), so a failed merge leaves the store as
-    it was and a repeated merge of the same rows gives the same table.
+    it was, later merges pass it by, and a repeated merge of the same rows
+    gives the same table.
     """
-    versions = _versions(spark, store)
+    versions, newest = _versions(spark, store)
     rows = incoming.select(*STORE_COLUMNS)
     if versions:
         rows = spark.read.parquet(os.path.join(store, versions[-1])).select(*STORE_COLUMNS).unionByName(rows)
-    target = os.path.join(store, f"v{len(versions) + 1:06d}")
+    target = os.path.join(store, f"v{newest + 1:06d}")
     newest_per_review(rows).write.mode("errorifexists").parquet(target)
     return target
 

@@ -165,10 +165,10 @@ FROM corpus WHERE sentiment IS NOT NULL GROUP BY sentiment"""
 
 
 def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled primary reviews per month written, and their POSITIVE share."""
+    """Labelled primary reviews per UTC month written, and their POSITIVE share."""
     main = label_sentiment(complete(read_reviews(spark, data_dir, ["main"])["main"]))
     rows = main.filter(F.col("label").isNotNull() & F.col("written").isNotNull())
-    out = (rows.groupBy(F.trunc(F.to_date("written"), "month").alias("month"))
+    out = (rows.groupBy(F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("written") / 86400).cast("int")), "month").alias("month"))
            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positive")))
     return out.select("month", "n", "positive", (F.col("positive") / F.col("n")).alias("pos_share"))
 

@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.prepare import union_all
 from revlens.operators.sampling import sample_fraction, sample_n, stratified_folds, train_test_split
 from revlens.plans.corpus import complete, corpus_rows
 from revlens.plans.sqlparts import WITH_CORPUS_SQL, WITH_EXPORTS_SQL
-from revlens.sources.exports import read_reviews
+from revlens.sources.exports import EXPORTS, read_reviews
 
-# A physical row: the export, the file and the position in it. Copies of a
-# review are different physical rows, so each is sampled on its own.
-ROW_KEY = ("source", "_file", "_pos")
+# What a row says, wherever it is stored; identical copies share it.
+ROW_KEY = ("source", "_content")
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``_copy``, numbering identical rows from 1, so each can be drawn on its own."""
+    same = Window.partitionBy("review_id", *ROW_KEY).orderBy("_content")
+    return rows.withColumn("_copy", F.row_number().over(same))
 
 
 def review_sample_tenth(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A reproducible 10% Bernoulli sample of the corpus."""
-    rows = corpus_rows(spark, data_dir)
-    key = ["review_id", *ROW_KEY]
+    rows = number_copies(corpus_rows(spark, data_dir))
+    key = ["review_id", *ROW_KEY, "_copy"]
     return sample_fraction(rows, key, 0.1, seed).select("review_id", "source", "rating", "sentiment", "text")
 
 
 def random_review_draws(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Five seeded draws with replacement of complete primary reviews."""
-    main = complete(read_reviews(spark, data_dir, ["main"])["main"])
-    return sample_n(main, ["review_id", *ROW_KEY], ["review_id", "rating", "text"], n=5, seed=seed)
+    main = number_copies(complete(read_reviews(spark, data_dir, ["main"])["main"]))
+    return sample_n(main, ["review_id", *ROW_KEY, "_copy"], ["review_id", "rating", "text"], n=5, seed=seed)
 
 
 def labelled_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -62,7 +67,7 @@ def repeated_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = corpus_rows(spark, data_dir)
     out = rows.groupBy("text").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("review_id").alias("reviews"),
-        F.countDistinct("source").cast("int").alias("sources"),
+        sum(F.max((F.col("source") == s).cast("int")) for s, _ in EXPORTS).alias("sources"),
         (F.max(F.col("label") == 0) & F.max(F.col("label") == 1)).alias("_mixed"))
     return out.filter(F.col("rows") >= 2).select(
         "text", "rows", "reviews", "sources", F.coalesce(F.col("_mixed"), F.lit(False)).alias("mixed_labels"))

@@ -22,13 +22,13 @@ MARGIN_MODELS = ("svm_rbf",)
 
 
 def review_truth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per review_id: the export that defines it (main first), its
-    rating-derived label and its product."""
+    """One row per review_id with a usable rating: the first export that has one
+    (main first), the label that follows from it, and the product."""
     rows = read_reviews(spark, data_dir)
     allrows = union_all(*[r.select("review_id", "source", "rating", "product_id") for r in rows.values()])
-    best = F.min_by(F.struct("source", "rating", "product_id"), source_rank())
-    per_review = allrows.groupBy("review_id").agg(best.alias("_t"))
-    return per_review.select("review_id", "_t.source", rating_label("_t.rating").alias("label"), "_t.product_id")
+    usable = allrows.withColumn("label", rating_label("rating")).filter(F.col("label").isNotNull())
+    best = F.min_by(F.struct("source", "label", "product_id"), source_rank())
+    return usable.groupBy("review_id").agg(best.alias("_t")).select("review_id", "_t.source", "_t.label", "_t.product_id")
 
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ SCORED_CTE_SQL = WITH_EXPORTS_SQL + """
   SELECT review_id, source, product_id,
          CAST(CASE WHEN rating IN (1, 2, 3) THEN 0 WHEN rating IN (4, 5) THEN 1 END AS INTEGER) AS label
   FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY
-               CASE source WHEN 'main' THEN 0 WHEN 'extra_a' THEN 1 ELSE 2 END) AS rk FROM export_rows)
+               CASE source WHEN 'main' THEN 0 WHEN 'extra_a' THEN 1 ELSE 2 END) AS rk FROM export_rows
+        WHERE rating IN (1, 2, 3, 4, 5))
   WHERE rk = 1)
 , latest AS (
   SELECT review_id, model, score, predicted

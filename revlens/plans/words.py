@@ -85,7 +85,7 @@ REVIEW_COLLOCATIONS_SQL = WITH_CORPUS_SQL + """
 , stop AS (SELECT lower(term) AS w FROM stop_terms)
 , good AS (SELECT * FROM toks WHERE NOT regexp_full_match(tok, '\\p{Nd}+') AND tok NOT IN (SELECT w FROM stop))
 , c AS (SELECT tok, COUNT(*) AS c FROM good GROUP BY tok)
-, tot AS (SELECT CAST(SUM(c) AS DOUBLE) AS total FROM c)
+, tot AS (SELECT CAST(COUNT(*) AS DOUBLE) AS total FROM toks)
 , pairs AS (SELECT a.tok AS first, b.tok AS second, COUNT(*) AS n
             FROM good a JOIN good b ON a.rid = b.rid AND b.pos = a.pos + 1 GROUP BY 1, 2)
 , sc AS (SELECT p.first, p.second, p.n, CAST(c1.c AS DOUBLE) AS c1, CAST(c2.c AS DOUBLE) AS c2, tot.total AS total

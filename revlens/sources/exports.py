@@ -6,12 +6,11 @@ names (``reviews.text``) and with ratings stored as numbers or as raw text.
 and ``review_rows`` brings any export to one standard shape:
 
     source, review_id, product_id, text, title, username, written, added,
-    rating, _file, _pos
+    rating, _content
 
 ``rating`` is a double with NaN, placeholders and unreadable text as NULL.
-``_file``/``_pos`` identify the physical row (file and position in it); they
-tell identical copies of a row apart without any shuffle and do not depend on
-how the scan is split into partitions.
+``_content`` is a hash of the row's own values: the same wherever the files
+lie and however they are split, and equal for identical copies of a row.
 """
 
 from __future__ import annotations
@@ -90,12 +89,8 @@ def export_schema(spark: SparkSession, path: str) -> StructType:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """One export, names normalized, with the physical row identity attached."""
-    df = read_table(spark, path)
-    df = df.select("*",
-                   F.xxhash64(F.col("_metadata.file_path")).alias("_file"),
-                   F.col("_metadata.row_index").alias("_pos"))
-    return with_normalized_names(df)
+    """One export, names normalized."""
+    return with_normalized_names(read_table(spark, path))
 
 
 def review_rows(export: DataFrame, source: str) -> DataFrame:
@@ -108,8 +103,8 @@ def review_rows(export: DataFrame, source: str) -> DataFrame:
         else:
             cols.append(F.lit(None).alias(std))
     cols.append(rating_value("reviews_rating", raw_text=isinstance(raw, StringType)).alias("rating"))
-    cols += [F.col(c) for c in ("_file", "_pos") if c in export.columns]
-    return export.select(*cols)
+    rows = export.select(*cols)
+    return rows.withColumn("_content", F.xxhash64(*rows.columns))
 
 
 def read_reviews(spark: SparkSession, data_dir: str,

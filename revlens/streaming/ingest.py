@@ -23,11 +23,24 @@ from revlens.sources.exports import export_schema, review_rows, table_path, with
 LABELLED_COLUMNS = ["review_id", "text", "rating", "label", "sentiment"]
 
 
-def review_stream(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Export files in ``folder`` matching ``file_glob``, as a stream of standard rows."""
-    raw = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-           .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
-    return review_rows(with_normalized_names(raw), "main")
+def review_stream(spark: SparkSession, folder: str, file_glob: str, schema,
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Export files in ``folder`` matching ``file_glob``, as a stream of standard rows.
+
+    A batch takes all files that have arrived, unless ``files_per_batch`` limits it.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return review_rows(with_normalized_names(reader.parquet(folder)), "main")
+
+
+def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stored export as a stream, be it one file or a folder of part files."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder, file_glob = (path, "*.parquet") if files.getFileStatus(where).isDirectory() else path.rsplit("/", 1)
+    return review_stream(spark, folder, file_glob, export_schema(spark, path), files_per_batch)
 
 
 def start_labelled_ingest(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
@@ -64,23 +77,21 @@ def _run_twice(start) -> None:
         query.awaitTermination()
 
 
-def incremental_review_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def incremental_review_ingest(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the primary export into a labelled sink, with a restart midway."""
     base = work_folder(spark, "stream-ingest")
     sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "checkpoint")
-    schema = export_schema(spark, table_path(data_dir, "reviews_main"))
     _run_twice(lambda: start_labelled_ingest(
-        review_stream(spark, data_dir, "reviews_main.parquet", schema, files_per_batch), sink, ckpt))
+        table_stream(spark, table_path(data_dir, "reviews_main"), files_per_batch), sink, ckpt))
     return spark.read.parquet(sink).select(*LABELLED_COLUMNS)
 
 
-def streaming_rating_counts(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_rating_counts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Final running counts per rating of the streamed primary export."""
     base = work_folder(spark, "stream-counts")
     sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "checkpoint")
-    schema = export_schema(spark, table_path(data_dir, "reviews_main"))
     _run_twice(lambda: start_rating_counts(
-        review_stream(spark, data_dir, "reviews_main.parquet", schema, files_per_batch), sink, ckpt))
+        table_stream(spark, table_path(data_dir, "reviews_main"), files_per_batch), sink, ckpt))
     return spark.read.parquet(sink).select("rating", "n")
 
 
