@@ -229,8 +229,9 @@ def decode_texts(encoded: DataFrame, tokenizer: str, pieces: bool = False) -> Da
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _decoder(definition.value)
         for batch in batches:
-            ids = batch.column("ids").to_pylist()
-            texts = [decoder.pieces(i or []) if pieces else "".join(decoder.text(i or [])) for i in ids]
+            ends, ids = batch.column("ids").offsets.to_numpy(), batch.column("ids").values.to_numpy()
+            rows = (ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:]))
+            texts = [decoder.pieces(row) if pieces else "".join(decoder.text(row)) for row in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     encoded = encoded.drop("text")
