@@ -75,3 +75,21 @@ def stratified_folds(df: DataFrame, label: str, key: Sequence[str], k: int = 5,
     """Fold 0..k-1 per row; within each label, fold sizes differ by at most one."""
     ranked = seeded_rank(df, [label], key, seed, "fold")
     return ranked.withColumn(out, ((F.col("_rank") - 1) % k).cast("int")).drop("_rank")
+
+
+def balance_classes(df: DataFrame, key: Sequence[str], label: str = "label", seed: int = 42) -> DataFrame:
+    """Rows of the smaller of two classes repeated until both have equally many.
+
+    Every row of the smaller class is repeated the same number of times, and
+    the first of a seeded shuffle once more for what is left. The larger class
+    stays as it is, and so does a table with a single class.
+    """
+    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    if len(counts) < 2:
+        return df
+    small, large = sorted(counts, key=lambda c: (counts[c], c))
+    times, rest = divmod(counts[large], counts[small])
+    ranked = seeded_rank(df.filter(F.col(label) == small), [], key, seed, "balance")
+    repeats = F.sequence(F.lit(1), F.lit(times) + (F.col("_rank") <= rest).cast("int"))
+    more = ranked.withColumn("_repeat", F.explode(repeats)).drop("_repeat", "_rank")
+    return df.filter(F.col(label) == large).unionByName(more)

@@ -39,14 +39,19 @@ def cloud_token_rows(df: DataFrame, col: str = "text", keep: Sequence[str] = ())
     return df.select(*keep, F.explode(cloud_tokens(col)).alias("token"))
 
 
-def word_frequencies(df: DataFrame, col: str = "text", top: int = 200, stopwords: DataFrame | None = None,
-                     by: Sequence[str] = ()) -> DataFrame:
-    """The ``top`` most used words per group, as a word cloud weighs them.
+def singular_form(key: str) -> Column:
+    """What a plural (ending in s but not ss) is without its s; else NULL."""
+    plural = F.col(key).endswith("s") & ~F.col(key).endswith("ss")
+    return F.when(plural, F.expr(f"substring({key}, 1, char_length({key}) - 1)"))
+
+
+def word_counts(df: DataFrame, col: str = "text", stopwords: DataFrame | None = None,
+                by: Sequence[str] = ()) -> DataFrame:
+    """``key, n, word`` per group: how often each word is used.
 
     Tokens are grouped by lower case and shown in their most frequent
     spelling (ties to the smallest). A plural key (ending in s but not ss)
-    whose singular also occurs is merged into it. Ranked by count, then key;
-    weight is the count over the group's largest count.
+    whose singular also occurs is merged into it.
     """
     by = list(by)
     toks = cloud_token_rows(df, col, by).filter(~F.col("token").rlike(DIGITS_PATTERN))
@@ -54,8 +59,7 @@ def word_frequencies(df: DataFrame, col: str = "text", top: int = 200, stopwords
     spellings = toks.groupBy(*by, F.lower("token").alias("key"), F.col("token").alias("spelling")).agg(
         F.count(F.lit(1)).alias("n"))
     keys = spellings.select(*[F.col(c).alias(f"_k_{c}") for c in by], F.col("key").alias("_singular")).distinct()
-    plural = F.col("key").endswith("s") & ~F.col("key").endswith("ss")
-    cand = spellings.withColumn("_stem", F.when(plural, F.expr("substring(key, 1, char_length(key) - 1)")))
+    cand = spellings.withColumn("_stem", singular_form("key"))
     cond = [F.col(c) == F.col(f"_k_{c}") for c in by] + [F.col("_stem") == F.col("_singular")]
     merged = cand.join(keys, cond, "left").drop(*[f"_k_{c}" for c in by])
     is_merged = F.col("_singular").isNotNull()
@@ -64,9 +68,20 @@ def word_frequencies(df: DataFrame, col: str = "text", top: int = 200, stopwords
         F.when(is_merged, F.expr("substring(spelling, 1, char_length(spelling) - 1)"))
         .otherwise(F.col("spelling")).alias("spelling"), "n")
     per_spelling = merged.groupBy(*by, "key", "spelling").agg(F.sum("n").alias("n"))
-    per_key = per_spelling.groupBy(*by, "key").agg(
+    return per_spelling.groupBy(*by, "key").agg(
         F.sum("n").alias("n"),
         F.min_by("spelling", F.struct((-F.col("n")).alias("m"), F.col("spelling").alias("s"))).alias("word"))
+
+
+def word_frequencies(df: DataFrame, col: str = "text", top: int = 200, stopwords: DataFrame | None = None,
+                     by: Sequence[str] = ()) -> DataFrame:
+    """The ``top`` most used words per group, as a word cloud weighs them.
+
+    Words are those of ``word_counts``, ranked by count, then key; weight is
+    the count over the group's largest count.
+    """
+    by = list(by)
+    per_key = word_counts(df, col, stopwords, by)
     order = [F.desc("n"), F.asc("key")]
     if by:
         ranked = per_key.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
@@ -131,3 +146,26 @@ def collocations(df: DataFrame, col: str = "text", threshold: float = 30.0,
     out = scored.withColumn("score", score).filter(F.col("score") > threshold)
     return out.select("first", "second", "n", "score")
 
+
+def words_and_phrases(df: DataFrame, col: str = "text", top: int = 200, threshold: float = 30.0,
+                      stopwords: DataFrame | None = None) -> DataFrame:
+    """``rank, entry, n, weight``: the most used words and two-word phrases.
+
+    Phrases are the collocations. What a phrase uses is taken off the counts
+    of both its words, so no occurrence counts twice; entries with nothing
+    left are dropped. Ranked by count, then lower-case entry.
+    """
+    counts = word_counts(df, col, stopwords)
+    phrases = collocations(df, col, threshold, stopwords)
+    parts = phrases.select(F.explode(F.array("first", "second")).alias("part"), "n")
+    singulars = counts.select(F.col("key").alias("_singular"))
+    used = (parts.groupBy("part").agg(F.sum("n").alias("n")).join(singulars, singular_form("part") == F.col("_singular"), "left")
+            .groupBy(F.coalesce("_singular", "part").alias("key")).agg(F.sum("n").alias("_used")))
+    left = counts.join(used, "key", "left").select(
+        "key", F.col("word").alias("entry"), (F.col("n") - F.coalesce("_used", F.lit(0))).alias("n"))
+    phrase = F.concat_ws(" ", "first", "second")
+    entries = left.unionByName(phrases.select(phrase.alias("key"), phrase.alias("entry"), "n")).filter(F.col("n") > 0)
+    order = [F.desc("n"), F.asc("key")]
+    ranked = entries.orderBy(*order).limit(top).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "entry", F.col("n").cast("bigint").alias("n"),
+                         (F.col("n") / F.max("n").over(Window.partitionBy())).alias("weight"))

@@ -11,8 +11,8 @@ from revlens.operators.prepare import (attach_text, filter_max_rating, label_sen
                                        rating_lookup, union_all)
 from revlens.plans.sqlparts import (EXPORT_ROWS_SQL, TEXT_PRESENT_SQL, WITH_CORPUS_SQL, WITH_EXPORTS_SQL,
                                     pct_half_up_sql)
-from revlens.sources.exports import (EXPORTS, is_complete, read_export, read_reviews, source_rank,
-                                     table_path)
+from revlens.sources.exports import (EXPORTS, is_complete, read_export, read_reviews, review_rows, source_rank,
+                                     table_path, with_normalized_names)
 from revlens.functions.ratings import parse_rating_lenient
 from revlens.session import work_folder
 from revlens.sources.csv import read_csv, write_csv
@@ -29,7 +29,11 @@ def corpus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     added, rating, label, sentiment, _content. One row per complete primary
     row and per complete supplement row rated 3 or lower; copies stay.
     """
-    rows = read_reviews(spark, data_dir)
+    return augment_and_label(read_reviews(spark, data_dir))
+
+
+def augment_and_label(rows: dict[str, DataFrame]) -> DataFrame:
+    """The labelled corpus of three exports in the standard review shape."""
     parts = [complete(rows["main"])]
     parts += [filter_max_rating(complete(rows[s]), 3) for s in ("extra_a", "extra_b")]
     return label_sentiment(union_all(*parts))
@@ -50,6 +54,19 @@ AUGMENTED_CORPUS_SQL = WITH_CORPUS_SQL + """
 SELECT review_id, source, text, rating, label, sentiment FROM corpus"""
 
 
+def label_csv_exports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The labelled corpus from CSV exports, as ``augmented_corpus`` has it.
+
+    ``paths`` names the CSV file or folder of each source (main, extra_a,
+    extra_b). Columns are found by name, dotted (``reviews.text``) or not, so
+    their order never matters; every field arrives as text and is cast here.
+    """
+    rows = {source: review_rows(with_normalized_names(read_csv(spark, path, na_values=())), source)
+            for source, path in paths.items()}
+    return augment_and_label(rows).select(
+        F.col("review_id").cast("bigint").alias("review_id"), "source", "text", "rating", "label", "sentiment")
+
+
 def labelled_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled corpus as a folder of CSV parts and read it back.
 

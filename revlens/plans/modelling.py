@@ -130,7 +130,7 @@ def sentiment_model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(out, *cached)
 
 
-def _tfidf_fit(fit_model):
+def tfidf_fit(fit_model):
     """A learning-curve fit: vocabulary, IDF and model on the subset's rows."""
     def fit(train: DataFrame):
         tfidf = fit_tfidf(train, "terms", MAX_FEATURES)
@@ -140,7 +140,7 @@ def _tfidf_fit(fit_model):
     return fit
 
 
-CURVE_MODELS = {"logistic_regression": _tfidf_fit(fit_logistic), "naive_bayes": _tfidf_fit(fit_naive_bayes)}
+CURVE_MODELS = {"logistic_regression": tfidf_fit(fit_logistic), "naive_bayes": tfidf_fit(fit_naive_bayes)}
 
 
 def learning_curve_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
@@ -150,8 +150,7 @@ def learning_curve_scores(spark: SparkSession, data_dir: str, k: int = 5, seed:
     labelled corpus; rows are tokenized once and kept for all 50 fits.
     """
     rows = kept_terms(corpus_rows(spark, data_dir).filter(F.col("label").isNotNull()))
-    rows = rows.select(*ROW_KEY, "review_id", "label", "terms")
-    curve = learning_curve(rows, CURVE_MODELS, ["review_id", *ROW_KEY], "label", k, seed)
+    curve = learning_curve(rows.select(*ROW_KEY, "review_id", "label", "terms"), CURVE_MODELS, ["review_id", *ROW_KEY], "label", k, seed)
     rows.unpersist()
     return curve
 

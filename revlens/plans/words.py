@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators.text import collocations, explode_words, word_frequencies
+from revlens.operators.text import collocations, explode_words, word_frequencies, words_and_phrases
 from revlens.plans.corpus import corpus_rows
 from revlens.plans.sqlparts import WITH_CORPUS_SQL
 from revlens.sources.exports import table_path
@@ -98,3 +98,22 @@ REVIEW_COLLOCATIONS_SQL = WITH_CORPUS_SQL + """
          - ((c2 - n) * ln(greatest(p2, 1e-10)) + ((total - c1) - (c2 - n)) * ln(greatest(1 - p2, 1e-10)))) END AS score
          FROM s2)
 SELECT first, second, n, score FROM s3 WHERE score > 30"""
+
+
+def word_phrase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 most used words and phrases, words inside a phrase not counted twice."""
+    return words_and_phrases(corpus_rows(spark, data_dir), "text", 200, 30.0, _stop_terms(spark, data_dir))
+
+
+WORD_PHRASE_RANKING_SQL = f"""
+WITH keyed AS (SELECT lower(word) AS key, word, n FROM ({_word_frequency_sql("", 1 << 62)}))
+, phrases AS ({REVIEW_COLLOCATIONS_SQL})
+, parts AS (SELECT first AS part, n FROM phrases UNION ALL SELECT second, n FROM phrases)
+, used AS (SELECT coalesce(k.key, p.part) AS key, SUM(p.n) AS n
+           FROM parts p LEFT JOIN keyed k ON p.part LIKE '%s' AND p.part NOT LIKE '%ss' AND k.key = regexp_replace(p.part, 's$', '')
+           GROUP BY 1)
+, entries AS (SELECT keyed.key, word AS entry, keyed.n - coalesce(used.n, 0) AS n FROM keyed LEFT JOIN used ON keyed.key = used.key
+              UNION ALL SELECT first || ' ' || second, first || ' ' || second, n FROM phrases)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, key) AS INTEGER) AS rank, entry, CAST(n AS BIGINT) AS n,
+       n / MAX(n) OVER () AS weight
+FROM entries WHERE n > 0 QUALIFY rank <= 200"""

@@ -47,6 +47,7 @@ WITH_SQL = {
     "top_review_words": (words.top_review_words, words.TOP_REVIEW_WORDS_SQL),
     "top_words_by_sentiment": (words.top_words_by_sentiment, words.TOP_WORDS_BY_SENTIMENT_SQL),
     "review_collocations": (words.review_collocations, words.REVIEW_COLLOCATIONS_SQL),
+    "word_phrase_ranking": (words.word_phrase_ranking, words.WORD_PHRASE_RANKING_SQL),
     "review_terms": (features.review_terms, features.REVIEW_TERMS_SQL),
     "term_vocabulary": (features.term_vocabulary, features.TERM_VOCABULARY_SQL),
     "term_idf_weights": (features.term_idf_weights, features.TERM_IDF_WEIGHTS_SQL),
