@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.ordering import quantile_buckets, running_totals
+from revlens.session import materialize
 
 CELLS = ("tn", "fp", "fn", "tp")
 
@@ -133,20 +134,28 @@ def score_counts(pred: DataFrame, by: Sequence[str]) -> DataFrame:
                                           F.count_if(F.col("label") == 0).alias("neg"))
 
 
-def _descending_totals(counts: DataFrame, by: Sequence[str], buckets: int) -> DataFrame:
+def _bucketed_counts(pred: DataFrame, by: Sequence[str], buckets: int | None) -> DataFrame:
+    """``score_counts`` with each score's bucket, saved.
+
+    Bucket edges are approximate, so they are taken once: every later step
+    reads the same buckets, and none goes back to the scored rows.
+    """
+    descending = score_counts(pred, by).withColumn("_key", -F.col("score"))
+    return materialize(quantile_buckets(descending, by, "_key", buckets))
+
+
+def _descending_totals(bucketed: DataFrame, by: Sequence[str]) -> DataFrame:
     """Running positives/negatives from the highest score down, per group."""
-    neg_key = counts.withColumn("_key", -F.col("score"))
-    bucketed = quantile_buckets(neg_key, by, "_key", buckets)
     return running_totals(bucketed, by, [F.col("_key")], F.col("_bucket"), sums=("pos", "neg")).drop("_key", "_bucket")
 
 
-def roc_auc(pred: DataFrame, by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+def roc_auc(pred: DataFrame, by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Probability that a positive outscores a negative, ties counting half.
 
     NULL for a group with a single class. Equals the trapezoid area under
     the ROC curve.
     """
-    run = _descending_totals(score_counts(pred, by), by, buckets)
+    run = _descending_totals(_bucketed_counts(pred, by, buckets), by)
     area = F.sum(F.col("neg") * (F.col("pos_cum") - F.col("pos") / 2.0))
     agg = run.groupBy(*by).agg(area.alias("_area"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     return agg.select(*by, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
@@ -181,7 +190,7 @@ def roc_auc_binned(pred: DataFrame, by: Sequence[str] = (), bins: int = 1 << 16)
 
 
 def roc_curve(pred: DataFrame, by: Sequence[str] = (), drop_intermediate: bool = True,
-              buckets: int = 64) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """ROC points per group: ``seq``, threshold, fpr, tpr.
 
     The first point is (0, 0) at +Infinity, then one per distinct score from
@@ -192,8 +201,8 @@ def roc_curve(pred: DataFrame, by: Sequence[str] = (), drop_intermediate: bool =
     """
     out_by = list(by)
     pred, by = _with_group(pred, by)
-    counts = score_counts(pred, by)
-    run = _descending_totals(counts, by, buckets).withColumn("_seq", F.col("_seq") + 1)
+    counts = _bucketed_counts(pred, by, buckets)
+    run = _descending_totals(counts, by).withColumn("_seq", F.col("_seq") + 1)
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     totals = totals.filter((F.col("_P") > 0) & (F.col("_N") > 0))
     start = totals.select(*by, F.lit(1).cast("long").alias("_seq"), F.lit(float("inf")).alias("score"),

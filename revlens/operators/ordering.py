@@ -16,11 +16,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def quantile_buckets(df: DataFrame, by: Sequence[str], key: str, buckets: int) -> DataFrame:
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for an ordering: a few for each shuffle partition, so window
+    tasks grow in number with what the cluster is set up for."""
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def quantile_buckets(df: DataFrame, by: Sequence[str], key: str, buckets: int | None = None) -> DataFrame:
     """Add ``_bucket``: which of ~``buckets`` approximate-quantile ranges ``key`` is in.
 
     Equal keys always share a bucket, and buckets rise with the key.
     """
+    buckets = buckets or bucket_count(df)
     fractions = [i / buckets for i in range(1, buckets)]
     keys = list(by) or ["_all"]
     if not by:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.hashing import seeded_salt, unit_hash
-from revlens.operators.ordering import running_totals
+from revlens.operators.ordering import bucket_count, running_totals
 
 
 def sample_fraction(df: DataFrame, key: Sequence[str], fraction: float = 0.1, seed: int = 0) -> DataFrame:
@@ -56,12 +56,13 @@ def train_test_split(df: DataFrame, key: Sequence[str] | str, test_size: float =
 
 
 def seeded_rank(df: DataFrame, by: Sequence[str], key: Sequence[str], seed: int, purpose: str,
-                buckets: int = 1024, out: str = "_rank") -> DataFrame:
+                buckets: int | None = None, out: str = "_rank") -> DataFrame:
     """Exact 1-based rank of rows within ``by`` in a seeded shuffle order.
 
     Order is (hash, key); hash buckets split each group into ``buckets``
     equally sized window tasks, and bucket offsets come from a small table.
     """
+    buckets = buckets or bucket_count(df)
     u = unit_hash(seeded_salt(seed, purpose), *key)
     df = df.withColumn("_u", u)
     order = [F.col("_u")] + [F.col(k) for k in key]
