@@ -37,12 +37,6 @@ def is_missing_number(c) -> Column:
     return c.isNull() | F.isnan(c)
 
 
-def text_or_null(c) -> Column:
-    """The string, or NULL when it is missing."""
-    c = _col(c)
-    return F.when(~is_missing_text(c), c)
-
-
 def number_or_null(c) -> Column:
     """The number, or NULL when it is NULL or NaN (Spark keeps NaN apart)."""
     c = _col(c)

@@ -58,10 +58,3 @@ def label_sentiment_name(label) -> Column:
     label = _col(label)
     return (F.when(label == 0, F.lit(SENTIMENT_NAMES[0]))
             .when(label == 1, F.lit(SENTIMENT_NAMES[1])))
-
-
-def sentiment_label(name) -> Column:
-    """Class name to 0/1 with POSITIVE as 1 (not frequency-ordered)."""
-    name = _col(name)
-    return (F.when(name == SENTIMENT_NAMES[1], F.lit(1))
-            .when(name == SENTIMENT_NAMES[0], F.lit(0))).cast("int")

@@ -16,7 +16,10 @@ from revlens.session import work_folder
 from revlens.sources.exports import EXPORTS, read_reviews, source_rank
 
 VALID_RATINGS = NEGATIVE_RATINGS + POSITIVE_RATINGS
+STORE_SCHEMA = ("review_id long, product_id long, source string, text string, title string, rating double, "
+                "written timestamp, added timestamp")
 STORE_COLUMNS = ["review_id", "product_id", "source", "text", "title", "rating", "written", "added"]
+STORE_BUCKETS = 64  # fixed for the life of a store
 
 
 def quarantine_reason() -> Column:
@@ -77,34 +80,51 @@ def newest_per_review(rows: DataFrame) -> DataFrame:
         "review_id", *[F.col(f"_w.{c}").alias(c) for c in STORE_COLUMNS if c != "review_id"])
 
 
-def _versions(spark: SparkSession, path: str) -> tuple[list[str], int]:
-    """Committed version folders of a store, oldest first, and the number of the
-    newest folder, committed or not (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return [], 0
-    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
-    names = [n for n in names if n[:1] == "v" and n[1:].isdigit()]
-    committed = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{n}/_SUCCESS"))]
-    return committed, max((int(n[1:]) for n in names), default=0)
+def _store_folders(spark: SparkSession, store: str) -> tuple[dict[int, str], int]:
+    """The newest committed folder of each bucket, and the number of the newest
+    version, committed or not (any Hadoop file system)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(store).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(path: str) -> list[str]:
+        return sorted(st.getPath().getName() for st in fs.listStatus(hadoop_path(path)))
+
+    versions = [n for n in names(store) if n[:1] == "v" and n[1:].isdigit()] if fs.exists(hadoop_path(store)) else []
+    folders = {}
+    for version in versions:
+        inside = names(f"{store}/{version}")
+        if "_SUCCESS" in inside:
+            folders |= {int(n.split("=")[1]): f"{store}/{version}/{n}" for n in inside if n.startswith("bucket=")}
+    return folders, max((int(n[1:]) for n in versions), default=0)
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The reviews in the store, one row per review_id."""
+    folders, _ = _store_folders(spark, store.rstrip("/"))
+    if not folders:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return spark.read.parquet(*folders.values()).select(*STORE_COLUMNS)
 
 
 def upsert_reviews(spark: SparkSession, store: str, incoming: DataFrame) -> str:
     """Merge ``incoming`` into the review store at ``store``; return the new version.
 
-    Each merge writes a complete new version folder (the previous one stays
-    readable until the write commits), so a failed merge leaves the store as
-    it was, later merges pass it by, and a repeated merge of the same rows
-    gives the same table.
+    Reviews lie in buckets by the hash of their id. A merge writes a new
+    version folder that holds only the buckets with incoming reviews; the
+    others are read from where they are. A failed merge leaves the store as it
+    was, later merges pass it by, and a repeated merge of the same rows gives
+    the same table.
     """
-    versions, newest = _versions(spark, store)
+    store = store.rstrip("/")
+    folders, newest = _store_folders(spark, store)
+    bucket = F.pmod(F.hash("review_id"), F.lit(STORE_BUCKETS))
     rows = incoming.select(*STORE_COLUMNS)
-    if versions:
-        rows = spark.read.parquet(os.path.join(store, versions[-1])).select(*STORE_COLUMNS).unionByName(rows)
-    target = os.path.join(store, f"v{newest + 1:06d}")
-    newest_per_review(rows).write.mode("errorifexists").parquet(target)
+    touched = [r["b"] for r in rows.select(bucket.alias("b")).distinct().collect()]  # at most STORE_BUCKETS numbers
+    held = [folders[b] for b in touched if b in folders]
+    if held:
+        rows = spark.read.parquet(*held).select(*STORE_COLUMNS).unionByName(rows)
+    target = f"{store}/v{newest + 1:06d}"
+    newest_per_review(rows).withColumn("bucket", bucket).write.mode("errorifexists").partitionBy("bucket").parquet(target)
     return target
 
 
@@ -114,8 +134,8 @@ def review_store_upsert(spark: SparkSession, data_dir: str, store: str | None =
     store = store or work_folder(spark, "review-store")
     incoming = union_all(*[rows[s].select(*STORE_COLUMNS) for s, _ in EXPORTS])
     upsert_reviews(spark, store, incoming)
-    latest = upsert_reviews(spark, store, incoming)
-    return spark.read.parquet(latest).select(*STORE_COLUMNS)
+    upsert_reviews(spark, store, incoming)
+    return read_store(spark, store)
 
 
 REVIEW_STORE_UPSERT_SQL = WITH_EXPORTS_SQL + """

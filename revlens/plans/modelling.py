@@ -10,11 +10,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import IDF, VectorSlicer
+from pyspark.ml.feature import IDF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.functions.vectors import vector_entries
 from revlens.operators import evaluation as ev
 from revlens.operators.features import fit_tfidf, hashing_tf, kept_terms
 from revlens.operators.models import (fit_kernel_svm, fit_linear_svm, fit_logistic, fit_logistic_elastic_net,
@@ -76,27 +75,16 @@ def kernel_svm_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashed_feature_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on hashed term counts times IDF (no vocabulary cap).
 
-    Of the 262,144 buckets only those that occur in training rows can carry
-    weight: the loss does not depend on the others, so the L2 penalty holds
-    them at zero. The vectors are sliced down to the occurring buckets before
-    the fit, which gives the same model while every solver step aggregates a
-    far shorter gradient. At most 262,144 bucket numbers reach the driver.
+    These features are not scaled to unit length, which makes the last digits
+    of the loss slow to settle; the fit stops once they move by less than 1e-6.
     """
     rows = kept_terms(labelled_split(spark, data_dir))
     tf = hashing_tf(rows, "terms", out="tf")
     train = tf.filter(F.col("split") == "train")
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=0).fit(train)
-    occurring = (train.select(F.explode(vector_entries("tf")).alias("e")).select(F.col("e.index").alias("i"))
-                 .distinct().orderBy("i").collect())
-    slicer = VectorSlicer(inputCol="features", outputCol="_compact", indices=[r["i"] for r in occurring])
-
-    def compact(df: DataFrame) -> DataFrame:
-        return slicer.transform(idf.transform(df)) if occurring else idf.transform(df).withColumn(
-            "_compact", F.col("features"))
-
-    train_f = compact(train).persist(StorageLevel.MEMORY_AND_DISK)
-    test_f = compact(tf.filter(F.col("split") == "test"))
-    return _score_test(fit_logistic(train_f, features="_compact"), test_f, (rows, train_f))
+    train_f = idf.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    test_f = idf.transform(tf.filter(F.col("split") == "test"))
+    return _score_test(fit_logistic(train_f, tol=1e-6), test_f, (rows, train_f))
 
 
 def fit_benchmark_models(train: DataFrame) -> dict:

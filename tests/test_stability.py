@@ -7,7 +7,7 @@ import pytest
 
 from revlens.operators.text import collocation_score, collocations
 from revlens.plans import ingest, profiling, sampling, scoring
-from revlens.sources.exports import EXPORTS, read_table
+from revlens.sources.exports import EXPORTS, read_reviews, read_table
 from revlens.streaming.ingest import incremental_review_ingest, streaming_rating_counts
 from pyspark.sql import functions as F
 
@@ -43,6 +43,26 @@ def test_store_passes_by_an_aborted_merge(spark, sf0001, tmp_path):
     assert first == rows(ingest.review_store_upsert(spark, sf0001, store))
 
 
+def test_merge_writes_only_the_buckets_it_touches(spark, sf0001, tmp_path):
+    exports = read_reviews(spark, sf0001)
+    parts = [exports[s].select(*ingest.STORE_COLUMNS) for s, _ in EXPORTS]
+    store, other = str(tmp_path / "store"), str(tmp_path / "other")
+    assert ingest.read_store(spark, store).count() == 0
+    for part in parts:
+        ingest.upsert_reviews(spark, store, part)
+    for part in reversed(parts):
+        ingest.upsert_reviews(spark, other, part)
+    before = rows(ingest.read_store(spark, store))
+    assert before == rows(ingest.read_store(spark, other))
+    one = ingest.read_store(spark, store).orderBy("review_id").limit(1)
+    later = one.withColumn("added", F.col("added") + F.expr("interval 900 days")).withColumn("title", F.lit("newer"))
+    version = ingest.upsert_reviews(spark, store, later)
+    assert len([n for n in os.listdir(version) if n.startswith("bucket=")]) == 1
+    after = ingest.read_store(spark, store)
+    assert after.count() == len(before) and len(set(before) - set(rows(after))) == 1
+    assert after.filter("title = 'newer'").count() == 1
+
+
 def test_months_are_utc(spark, sf0001):
     want = rows(profiling.monthly_sentiment_trend(spark, sf0001))
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
