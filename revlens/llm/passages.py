@@ -5,6 +5,10 @@ its key from the smallest hash of the short runs inside it, so equal windows
 have equal keys wherever they stand, and neighbouring windows mostly share
 one. A stretch of neighbours with one key is a context: only contexts whose
 key occurs again are looked at closely, and equal contexts only once.
+
+A short string that much of the corpus shares gives one key to very many
+different contexts. These are cut again by the smallest hash of longer runs,
+and at last into single windows, so no such key is ever held whole.
 """
 
 from __future__ import annotations
@@ -60,7 +64,7 @@ def contexts(data: np.ndarray, offsets: np.ndarray, unit: Unit) -> dict[str, np.
     smallest, row = smallest[windows], row[windows]
     value = smallest >> PLACE_BITS
     new = np.ones(len(windows), dtype=bool)
-    new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
+    new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1]) | (unit.run == unit.window)
     at = np.flatnonzero(new)
     count = np.diff(np.r_[at, len(windows)])
     moved = np.zeros(len(windows) + 1, dtype=np.int64)
@@ -118,6 +122,13 @@ def lay_out(column: pa.Array, windows: np.ndarray, times: np.ndarray, least: np.
 PIECE_UNITS = 1 << 20
 
 
+def with_longer_runs(unit: Unit) -> Unit:
+    """``unit`` with runs halfway to whole windows, or whole windows once few
+    windows share a run."""
+    gap = unit.window - unit.run
+    return unit._replace(run=unit.window - gap // 2 if gap > unit.window // 8 else unit.window)
+
+
 def repeated_windows(documents: DataFrame, unit: Unit, find: Callable[[Pieces], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """``row_id, doc, start, end, least``: runs of windows that occur again.
 
@@ -125,14 +136,19 @@ def repeated_windows(documents: DataFrame, unit: Unit, find: Callable[[Pieces],
     of some keys and tells for each window whether it recurs, and the smallest
     ``doc`` that has it. ``end`` is that of the last window, in units.
     """
+    return _repeated_windows(documents.select("row_id", "doc", F.lit(1).cast("long").alias("copies"), "text"), unit, find)
+
+
+def _repeated_windows(documents: DataFrame, unit: Unit, find: Callable[[Pieces], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``repeated_windows`` of texts that each stand for so many ``copies``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, docs = (batch.column(c).to_numpy() for c in ("row_id", "doc"))
+            ids, docs, copies = (batch.column(c).to_numpy() for c in ("row_id", "doc", "copies"))
             for begin, data, offsets in text_chunks(batch.column("text")):
                 found = contexts(data, offsets, unit)
                 row = begin + found.pop("row")
-                found = {"row_id": ids[row], "doc": docs[row]} | found
+                found = {"row_id": ids[row], "doc": docs[row], "copies": copies[row]} | found
                 yield pa.record_batch([pa.array(v) for v in found.values()], list(found))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +158,7 @@ def repeated_windows(documents: DataFrame, unit: Unit, find: Callable[[Pieces],
             start, windows = (inner.field(f).to_numpy().astype(np.int64) for f in ("start", "windows"))
             for row, text in enumerate(batch.column("text")):
                 part = slice(ends[row], ends[row + 1])
-                data = np.frombuffer(text.as_py().encode(), dtype=np.uint8)
+                data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
                 low, high = start[part], start[part] + windows[part] + unit.window - 1
                 if unit.words:
                     begin, end, _ = word_spans(data, np.array([0, len(data)]))
@@ -180,25 +196,39 @@ def repeated_windows(documents: DataFrame, unit: Unit, find: Callable[[Pieces],
             yield look(pa.Table.from_batches(held))
 
     same_key = Window.partitionBy("key")
-    spans = documents.select("row_id", "doc", "text").mapInArrow(
-        place, "row_id long, doc long, start int, windows int, key long, content long, loops boolean")
+    spans = documents.select("row_id", "doc", "copies", "text").mapInArrow(
+        place, "row_id long, doc long, copies long, start int, windows int, key long, content long, loops boolean")
     spans = materialize(
-        spans.withColumn("again", F.count("*").over(same_key))
+        spans.withColumn("again", F.sum("copies").over(same_key))
         .withColumn("mixed", (F.min("content").over(same_key) != F.max("content").over(same_key)) | F.max("loops").over(same_key))
+        .withColumn("crowded", F.lit(unit.run < unit.window) & F.col("mixed")
+                    & (F.sum(F.col("windows") + unit.window).over(same_key) > PIECE_UNITS))
         .where("again > 1 or loops").drop("again", "loops"))
     distinct = spans.groupBy("key", "content").agg(
-        F.count("*").alias("times"), F.min("doc").alias("least"), F.max("mixed").alias("mixed"), F.first("windows").alias("windows"),
-        F.min(F.struct("row_id", "start")).alias("at"))
+        F.sum("copies").alias("times"), F.min("doc").alias("least"), F.max("mixed").alias("mixed"), F.max("crowded").alias("crowded"),
+        F.first("windows").alias("windows"), F.min(F.struct("row_id", "start")).alias("at"))
+
+    def pieces(chosen: str) -> DataFrame:
+        wanted = distinct.where(chosen).groupBy("at.row_id").agg(
+            F.collect_list(F.struct("key", "content", "times", "least", "at.start", "windows")).alias("spans"))
+        return wanted.join(documents.select("row_id", "text"), "row_id").select("spans", "text").mapInArrow(
+            cut, "key long, content long, times long, least long, windows int, piece binary")
+
     whole = distinct.where("not mixed and times > 1").select(
         "key", "content", F.lit(0).cast("long").alias("low"), F.col("windows").cast("long").alias("high"), "least")
-    wanted = distinct.where("mixed").groupBy("at.row_id").agg(
-        F.collect_list(F.struct("key", "content", "times", "least", "at.start", "windows")).alias("spans"))
     partly = (
-        wanted.join(documents.select("row_id", "text"), "row_id").select("spans", "text")
-        .mapInArrow(cut, "key long, content long, times long, least long, windows int, piece binary")
-        .repartition("key").sortWithinPartitions("key")
+        pieces("mixed and not crowded").repartition("key").sortWithinPartitions("key")
         .mapInArrow(compare, "key long, content long, low long, high long, least long"))
-    return spans.join(whole.unionByName(partly), ["key", "content"]).select(
+    found = whole.unionByName(partly)
+    if not spans.where("crowded").isEmpty():
+        crowd = materialize(pieces("crowded").dropDuplicates(["key", "content"]))
+        inner = _repeated_windows(
+            crowd.select(F.col("content").alias("row_id"), F.col("least").alias("doc"), F.col("times").alias("copies"), F.col("piece").alias("text")),
+            with_longer_runs(unit), find)
+        found = found.unionByName(inner.join(crowd.select("key", F.col("content").alias("row_id")), "row_id").select(
+            "key", F.col("row_id").alias("content"), F.col("start").cast("long").alias("low"),
+            (F.col("end") - unit.window + 1).cast("long").alias("high"), "least"))
+    return spans.join(found, ["key", "content"]).select(
         "row_id", "doc", (F.col("start") + F.col("low")).alias("start"),
         (F.col("start") + F.col("high") + unit.window - 1).alias("end"), "least")
 

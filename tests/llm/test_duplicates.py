@@ -1,15 +1,17 @@
 """Near copies, repeated strings and passages against brute force."""
 
 import hashlib
+import random
 import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from revlens.llm.excerpts import remove_repeated_passages
+from revlens.llm.excerpts import PASSAGE_WORDS, first_documents, remove_repeated_passages
 from revlens.llm.jaccard import near_duplicate_components, spanning_links
-from revlens.llm.repeats import remove_repeated_strings
+from revlens.llm.passages import PIECE_UNITS, repeated_windows
+from revlens.llm.repeats import REPEAT_BYTES, equal_neighbours, remove_repeated_strings
 from revlens.llm.suffixes import FMIndex, suffix_array
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -91,3 +93,26 @@ def test_repeated_passages(documents, odd_rows):
         want.append((str(doc_id), len(each), len(gone), " ".join(w for k, w in enumerate(each) if k not in gone)))
     rows = remove_repeated_passages(documents(odd_rows)).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept) for r in rows) == sorted(want)
+
+
+@pytest.mark.parametrize("unit, find, size, shared", [(REPEAT_BYTES, equal_neighbours, 9000, 300), (PASSAGE_WORDS, first_documents, 25000, 40)])
+def test_a_line_that_all_texts_share_is_not_gathered(spark, unit, find, size, shared):
+    """Texts of random units around one line; every hundredth also has the units before the line from the text ahead of it."""
+    rng = random.Random(9)
+    join = " ".join if unit.words else "".join
+    letters = [f"{a}{b}" for a in "abcdefghijklm" for b in "nopqrstuvwxyz"] if unit.words else "abcdefghijklmnopqrstuvwxyz"
+    draw = lambda n: rng.choices(letters, k=n)
+    line, around, rows = draw(shared), unit.window - shared + 5, []
+    for k in range(size):
+        before = before if k % 100 == 1 else draw(around)
+        rows.append((k, k, join([*before, *line, *draw(around)])))
+
+    def bounded(pieces):
+        assert len(pieces.letters) <= 2 * PIECE_UNITS
+        return find(pieces)
+
+    table = spark.createDataFrame(rows, "row_id long, doc long, text string").repartition(8)
+    got = {}
+    for r in repeated_windows(table, unit, bounded).collect():
+        got.setdefault(r.row_id, set()).update(range(r.start, r.end - unit.window + 1))
+    assert {k: v - {6} for k, v in got.items()} == {k: set(range(6)) for k in range(size) if k % 100 < 2}
