@@ -28,6 +28,12 @@ KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
+# What a text holds, in Spark's regular expressions, if it has a match of the kind.
+HOLDS = {
+    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{6}""",
+    "access": "AKIA[A-Z0-9]{16}",
+    "hex": "[0-9a-f]{24}",
+}
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 CLASSES = {c: "a" for c in "ghijklmnopqrstuvwxyz"} | {c: "A" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"} | {
     c: "x" for c in "abcdef"} | {c: "0" for c in "0123456789"}
@@ -136,25 +142,29 @@ class Automaton:
 
 
 def infer_automata(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[Automaton]:
-    """One automaton for each kind with enough labelled credentials, learned from
-    the ``sample`` documents with the smallest hash of their id among those
-    that hold a fixed pattern, and at most SAMPLE_STRINGS credentials a kind."""
-    looks_labelled = r"(?i)AKIA[A-Z0-9]{16}|(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?[A-Za-z0-9+/_.=-]{6}"
-    chosen = (documents.where(F.col("text").rlike(looks_labelled)).select(F.xxhash64("doc_id").alias("at"), "text")
-              .orderBy("at", "text").limit(sample))
-
-    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(kind, text[a:b]) for text in batch.column("text").to_pylist() for a, _, b, kind in pattern_spans(text)]
-            values = [(k, KINDS[k][0].match(s)[KINDS[k][1]]) for k, s in found]
-            yield pa.record_batch([pa.array([v[0] for v in values], pa.string()), pa.array([v[1] for v in values], pa.string())],
-                                  ["kind", "value"])
-
-    by_kind = defaultdict(list)
-    values = chosen.select("text").mapInArrow(labelled, "kind string, value string").distinct()
-    for row in values.orderBy(F.xxhash64("value")).limit(SAMPLE_STRINGS * len(KINDS)).collect():
-        by_kind[row.kind].append(row.value)
-    return [Automaton(sorted(v)[:SAMPLE_STRINGS]) for _, v in sorted(by_kind.items()) if len(v) >= SMALLEST_SAMPLE]
+    """One automaton for each kind with enough credentials.
+
+    Each kind is learned from its own sample, so a frequent kind never crowds
+    out a rare one: the ``sample`` documents with the smallest hash of their id
+    among those that hold the kind, and at most SAMPLE_STRINGS of their values.
+    """
+
+    def learn(kind: str) -> list[str]:
+        pattern, group, _ = KINDS[kind]
+
+        def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = {pattern.match(text[a:b])[group] for text in batch.column("text").to_pylist()
+                         for a, _, b, name in pattern_spans(text) if name == kind}
+                yield pa.record_batch([pa.array(sorted(found), pa.string())], ["value"])
+
+        chosen = (documents.where(F.col("text").rlike(HOLDS[kind])).select(F.xxhash64("doc_id").alias("at"), "text")
+                  .orderBy("at", "text").limit(sample))
+        found = chosen.select("text").mapInArrow(values, "value string").distinct()
+        return sorted(r.value for r in found.orderBy(F.xxhash64("value"), "value").limit(SAMPLE_STRINGS).collect())
+
+    samples = [learn(kind) for kind in sorted(KINDS)]
+    return [Automaton(s) for s in samples if len(s) >= SMALLEST_SAMPLE]
 
 
 def all_spans(text: str, automata: list[Automaton]) -> list[tuple[int, int, int, str]]:
