@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,11 +23,14 @@ PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.I | re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]+)""", re.I)
-# Elements, and words in class, id or role, that mark everything but the article.
+# Elements, and whole names in class, id or role, that mark everything but the article.
 ASIDE_TAGS = frozenset("nav header footer aside form button select menu dialog head".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav\w*|newsletter"
-    r"|notices?|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
+ASIDE_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav|navbar|navigation|newsletter"
+    r"|notices?|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)")
+ASIDE_NAMES = re.compile(rf"(?:^|\s){ASIDE_WORD}(?:[_-]{ASIDE_WORD})*(?:$|\s)", re.I)
+# Elements that hold an article or more, whatever their names say.
+WHOLE_TAGS = frozenset("html body main article".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong"
                    " sub sup time u var wbr".split())
 # Elements that hold one block of an article, never a whole one.
@@ -35,10 +38,11 @@ BLOCKS = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre tr td t
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
-def walk(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
-    """(open elements, whether one of them is an aside, whether a new block
-    starts, text) for every tag and run of text, in page order."""
-    stack: list[tuple[str, str, bool]] = []
+def walk(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...] | None, bool, str]]:
+    """(open elements, numbers of those whose names mark an aside or None
+    inside an aside's tag, whether a new block starts, text) for every tag and
+    run of text, in page order."""
+    stack: list[tuple[str, str, tuple[int, ...] | None]] = []
     names: tuple[str, ...] = ()
     for piece in PIECES.finditer(page):
         if tag := piece[3]:
@@ -51,44 +55,69 @@ def walk(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
                 if stack and tag in ("p", "li", "tr", "td", "th", "option") and stack[-1][0] == tag:
                     stack.pop()
                 labels = " ".join(NAMED.findall(piece[4])) if piece[4] else ""
-                aside = tag in ASIDE_TAGS or bool(labels and ASIDE_NAMES.search(labels))
-                stack.append((tag, f"{tag}.{labels}" if labels else tag, aside or bool(stack and stack[-1][2])))
+                marks = stack[-1][2] if stack else ()
+                if tag in ASIDE_TAGS:
+                    marks = None
+                elif marks is not None and labels and tag not in WHOLE_TAGS and ASIDE_NAMES.search(labels):
+                    marks = (*marks, piece.start())
+                stack.append((tag, f"{tag}.{labels}" if labels else tag, marks))
             names = tuple(s[1] for s in stack)
-            yield names, bool(stack and stack[-1][2]), tag not in INLINE, " " if tag == "br" else ""
+            yield names, stack[-1][2] if stack else (), tag not in INLINE, " " if tag == "br" else ""
         elif piece[0][0] != "<" or piece[0] == "<":
-            yield names, bool(stack and stack[-1][2]), False, piece[0]
+            yield names, stack[-1][2] if stack else (), False, piece[0]
+
+
+def asides(letters: Counter) -> set[tuple[int, ...]]:
+    """The marks, of those with so many letters each, that stand for an aside.
+    An element that holds most of the page's text is none, whatever its name."""
+    held = Counter()
+    for marks, n in letters.items():
+        for mark in marks:
+            held[mark] += n
+    least = MAIN_SHARE * letters.total()
+    return {marks for marks in letters if any(held[mark] < least or not least for mark in marks)}
 
 
 def element_counts(page: str) -> tuple[Counter, Counter, dict[str, int]]:
     """(times each element opens, letters of article-like text inside it, its
     depth) for the elements that can hold an article."""
-    opened, letters, depth, before = Counter(), Counter(), {}, ()
-    for names, aside, _, text in walk(page):
+    opened, depth, before = Counter(), {}, ()
+    inside: dict[tuple[int, ...], Counter] = defaultdict(Counter)
+    sizes = Counter()
+    for names, marks, _, text in walk(page):
         if not text and len(names) and (len(names) > len(before) or names != before[:len(names)]):
             if names[-1].split(".")[0] not in BLOCKS:
                 opened[names[-1]] += 1
                 depth.setdefault(names[-1], len(names))
         before = names
-        if text and not aside:
+        if text and marks is not None:
             size = len(text.strip())
+            sizes[marks] += size
             for name in set(names):
-                letters[name] += size
+                inside[marks][name] += size
+    dropped, letters = asides(sizes), Counter()
+    for marks, counts in inside.items():
+        if marks not in dropped:
+            letters.update(counts)
     return opened, letters, depth
 
 
 def main_text(page: str, main: str | None) -> str:
     """The blocks of text in the element ``main``, one a line, without asides;
     of the whole page if it has no such element."""
-    blocks, found = [[]], False
-    for names, aside, new_block, text in walk(page):
+    blocks, found, sizes = [[]], False, Counter()
+    for names, marks, new_block, text in walk(page):
         inside = main in names
         if inside and not found and main:
             blocks, found = [[]], True
         if new_block:
             blocks.append([])
-        if text and not aside and (inside or not found):
-            blocks[-1].append(text)
-    lines = (" ".join(html.unescape("".join(block)).split()) for block in blocks)
+        if text and marks is not None:
+            sizes[marks] += len(text.strip())
+            if inside or not found:
+                blocks[-1].append((marks, text))
+    dropped = asides(sizes)
+    lines = (" ".join(html.unescape("".join(text for marks, text in block if marks not in dropped)).split()) for block in blocks)
     return "\n".join(line for line in lines if line)
 
 
