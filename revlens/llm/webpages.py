@@ -1,24 +1,28 @@
 """Main-text extraction with page templates deduced from each host's pages.
 
-Tags of a host that share one occurrence vector (the same count on every
-page) form a class. The class of tags found exactly once on each page is the
-host's template; its elements nest, and what differs between pages sits in
+Elements found exactly once, and blocks of text found at the same path, on
+nearly all pages of a host are its template: their occurrence vectors are
+all ones but for a few deviating pages. What differs between pages sits in
 the slots they leave. The article is the innermost template element that
-holds most of the host's text outside menus, notices and the like.
+holds most of the host's text outside menus, notices and the like, without
+the template's own text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAIN_SHARE = 0.9
+TEMPLATE_SHARE = 0.9  # of a host's pages that have what belongs to its template
+TEMPLATE_PAGES = 8  # that must share a text before it counts as the template's
 PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.I | re.S)
@@ -78,13 +82,13 @@ def asides(letters: Counter) -> set[tuple[int, ...]]:
     return {marks for marks in letters if any(held[mark] < least or not least for mark in marks)}
 
 
-def element_counts(page: str) -> tuple[Counter, Counter, dict[str, int]]:
+def element_counts(steps: Iterable[tuple]) -> tuple[Counter, Counter, dict[str, int]]:
     """(times each element opens, letters of article-like text inside it, its
-    depth) for the elements that can hold an article."""
+    depth) for the elements that can hold an article, from the steps of ``walk``."""
     opened, depth, before = Counter(), {}, ()
     inside: dict[tuple[int, ...], Counter] = defaultdict(Counter)
     sizes = Counter()
-    for names, marks, _, text in walk(page):
+    for names, marks, _, text in steps:
         if not text and len(names) and (len(names) > len(before) or names != before[:len(names)]):
             if names[-1].split(".")[0] not in BLOCKS:
                 opened[names[-1]] += 1
@@ -102,11 +106,11 @@ def element_counts(page: str) -> tuple[Counter, Counter, dict[str, int]]:
     return opened, letters, depth
 
 
-def main_text(page: str, main: str | None) -> str:
-    """The blocks of text in the element ``main``, one a line, without asides;
-    of the whole page if it has no such element."""
+def text_blocks(steps: Iterable[tuple], main: str | None) -> list[tuple[str, str]]:
+    """(path, text) of the blocks in the element ``main``, without asides; of
+    the whole page if it has no such element."""
     blocks, found, sizes = [[]], False, Counter()
-    for names, marks, new_block, text in walk(page):
+    for names, marks, new_block, text in steps:
         inside = main in names
         if inside and not found and main:
             blocks, found = [[]], True
@@ -115,47 +119,64 @@ def main_text(page: str, main: str | None) -> str:
         if text and marks is not None:
             sizes[marks] += len(text.strip())
             if inside or not found:
-                blocks[-1].append((marks, text))
-    dropped = asides(sizes)
-    lines = (" ".join(html.unescape("".join(text for marks, text in block if marks not in dropped)).split()) for block in blocks)
-    return "\n".join(line for line in lines if line)
+                blocks[-1].append((marks, text, names))
+    dropped, lines = asides(sizes), []
+    for block in blocks:
+        if line := " ".join(html.unescape("".join(text for marks, text, _ in block if marks not in dropped)).split()):
+            lines.append(("/".join(name.split(".")[0] for name in block[0][2]), line))
+    return lines
+
+
+def block_key(path: str, line: str) -> int:
+    return int.from_bytes(hashlib.blake2b(f"{path} {line}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def main_text(page: str, main: str | None, constant: Collection[int] = ()) -> str:
+    """The blocks of ``text_blocks``, one a line, without those whose keys are
+    ``constant``. A page with no others keeps them: it is a copy, not a template."""
+    blocks = text_blocks(walk(page), main)
+    own = [line for path, line in blocks if block_key(path, line) not in constant] if constant else []
+    return "\n".join(own or [line for _, line in blocks])
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for site, key, page in zip(*(batch.column(c).to_pylist() for c in ("site", "page_key", "html"))):
-            opened, letters, depth = element_counts(page or "")
-            rows += [(site, key, name, n, letters[name], depth[name]) for name, n in opened.items()]
+            steps = list(walk(page or ""))
+            opened, letters, depth = element_counts(steps)
+            rows += [(site, key if n == 1 else None, name, None, letters[name], depth[name]) for name, n in opened.items()]
+            rows += [(site, key, None, block, 0, 0) for block in {block_key(*b) for b in text_blocks(steps, None)}]
         columns = list(zip(*rows)) or [()] * 6
         types = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["site", "page_key", "element", "n", "letters", "depth"])
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["site", "page_key", "element", "block", "letters", "depth"])
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(page or "", main) for page, main in
-                 zip(batch.column("html").to_pylist(), batch.column("main").to_pylist())]
+        texts = [main_text(page or "", main, frozenset(constant or ())) for page, main, constant in
+                 zip(*(batch.column(c).to_pylist() for c in ("html", "main", "constant")))]
         yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``site, main``: the template element that holds each site's articles.
+    """``site, main, constant``: the template element that holds each site's
+    articles, and the keys of the template's own blocks of text.
 
-    ``pages`` has columns site, page_key and html. A class's occurrence vector
-    is summed up by a hash of (page, count), so pages need not be gathered.
+    ``pages`` has columns site, page_key and html. Rows with one page_key are
+    versions of one page and count once.
     """
-    counts = pages.mapInArrow(_count_batches, "site string, page_key long, element string, n long, letters long, depth long")
-    vector = F.sum(F.xxhash64("page_key", "n").cast("decimal(20,0)"))
-    once = F.sum(F.xxhash64("page_key", F.lit(1).cast("long")).cast("decimal(20,0)"))
-    classes = counts.groupBy("site", "element").agg(
-        vector.alias("vector"), once.alias("once"), F.count("*").alias("pages"), F.sum("letters").alias("letters"),
-        F.max("depth").alias("depth"))
+    counts = pages.mapInArrow(_count_batches, "site string, page_key long, element string, block long, letters long, depth long")
+    classes = counts.groupBy("site", "element", "block").agg(
+        F.count_distinct("page_key").alias("pages"), F.sum("letters").alias("letters"), F.max("depth").alias("depth"))
     site = Window.partitionBy("site")
-    template = classes.withColumn("of", F.max("pages").over(site)).withColumn("all", F.max("letters").over(site))
-    held = template.where((F.col("vector") == F.col("once")) & (F.col("pages") == F.col("of"))
-                          & (F.col("letters") >= MAIN_SHARE * F.col("all")))
-    return held.groupBy("site").agg(F.max_by("element", F.struct("depth", "element")).alias("main"))
+    template = (
+        classes.where((F.col("element").isNotNull()) | (F.col("pages") >= TEMPLATE_PAGES))
+        .withColumn("of", F.max("pages").over(site)).withColumn("all", F.max("letters").over(site))
+        .where(F.col("pages") >= TEMPLATE_SHARE * F.col("of")))
+    holds = F.col("element").isNotNull() & (F.col("letters") >= MAIN_SHARE * F.col("all"))
+    return template.groupBy("site").agg(
+        F.max_by("element", F.when(holds, F.struct("depth", "element"))).alias("main"), F.collect_list("block").alias("constant"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -163,12 +184,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``text`` is the page's article, one block a line, character references
     decoded and white space collapsed; empty if there is none or html is
-    null. Pages without a url share one template. Repeated rows are each
-    extracted. Other columns are ignored.
+    null. Text that nearly all pages of a host share is left out. Pages without
+    a url share one template. Repeated rows are each extracted. Other columns are ignored.
     """
     keyed = pages.select(
         "page_id", "url", "html",
         F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)).alias("site"))
-    templates = site_templates(keyed.select("site", F.xxhash64("page_id", "url").alias("page_key"), "html"))
-    return keyed.join(templates, "site", "left").select("page_id", "url", "html", "main").mapInArrow(
+    templates = site_templates(keyed.select(
+        "site", F.xxhash64(F.coalesce("url", F.col("page_id").cast("string"))).alias("page_key"), "html"))
+    return keyed.join(templates, "site", "left").select("page_id", "url", "html", "main", "constant").mapInArrow(
         _text_batches, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string")
