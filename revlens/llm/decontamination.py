@@ -2,9 +2,10 @@
 
 A random walk over a text's characters (the CGK embedding) turns few edits
 into few differing symbols, so sampled symbols of the walk make hash keys
-that a copied and an edited passage often share. Every second word of a
-document starts a walk, and so does every word of an item, which gives each
-item many chances to be met. What meets is verified by exact edit distance.
+that a copied and an edited passage often share. Every word of a document
+starts a walk, and so does every word of an item, which gives each item many
+chances to be met. Hashes of an item's first bytes meet every exact copy,
+however short the item. What meets is verified by exact edit distance.
 """
 
 from __future__ import annotations
@@ -12,18 +13,19 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.hashing import IS_SPACE, LOWER, mix, text_chunks
+from revlens.llm.hashing import IS_SPACE, LOWER, mix, prefix_hash, span_hash, text_chunks
 
 STEPS = 64
 SAMPLED = 20
 TABLES = 4
-STRIDE = 2
+PREFIXES = np.array([1, 2, 4, 8, 16, 32])
 MAX_EDITS = 0.15
 BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
@@ -58,6 +60,11 @@ def walk_keys(data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
     return map(mix, keys)
 
 
+def prefix_keys(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Hashes of so many bytes from each start."""
+    return span_hash(prefix_hash(data), starts, np.minimum(starts + sizes, len(data)))
+
+
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     start = np.zeros(len(data), dtype=bool)
     start[1:] = data[:-1] == 32
@@ -86,11 +93,12 @@ def edits(item: bytes, text: bytes) -> int:
 
 
 class ItemIndex:
-    """The keys of all word starts of some items."""
+    """The keys of all word starts of some items, and of the first bytes of each."""
 
     def __init__(self, items: list[tuple[int, str]]):
         texts = pa.array([text for _, text in items], pa.string())
         self.ids, self.texts, keys, places = [k for k, _ in items], [], [], []
+        self.prefixes: set[int] = set()
         for _, data, offsets in text_chunks(texts):
             data, offsets = normalized(data, offsets)
             starts = word_starts(data, offsets)
@@ -101,6 +109,13 @@ class ItemIndex:
             for table, key in enumerate(walk_keys(data, starts)):
                 keys.append(key[usable])
                 places.append(np.stack([number, starts - offsets[row]], axis=1)[usable])
+            first = np.flatnonzero(np.diff(row, prepend=-1))
+            ends = offsets[row[first] + 1]
+            ends = ends - (data[ends - 1] == 32)
+            sizes = PREFIXES[np.searchsorted(PREFIXES, ends - starts[first], "right") - 1]
+            keys.append(prefix_keys(data, starts[first], sizes))
+            places.append(np.stack([number, starts - offsets[row]], axis=1)[first])
+            self.prefixes.update(sizes.tolist())
             self.texts += [data[a:b].tobytes().strip() for a, b in zip(offsets[:-1], offsets[1:])]
         keys = np.concatenate(keys) if keys else np.empty(0, np.uint64)
         order = np.argsort(keys, kind="stable")
@@ -112,10 +127,10 @@ class ItemIndex:
     def search(self, data: np.ndarray, offsets: np.ndarray, most: float = MAX_EDITS) -> Iterator[tuple[int, int, int]]:
         """(row, item number, edits) of every item found in some texts."""
         data, offsets = normalized(data, offsets)
-        starts = word_starts(data, offsets)[::STRIDE]
+        starts = word_starts(data, offsets)
         found: dict[tuple[int, int], int] = {}
         tried = set()
-        for key in walk_keys(data, starts):
+        for key in chain(walk_keys(data, starts), (prefix_keys(data, starts, size) for size in sorted(self.prefixes))):
             for k in np.flatnonzero(self.maybe[key >> np.uint64(64 - FILTER_BITS)]).tolist():
                 low, high = np.searchsorted(self.keys, key[k], "left"), np.searchsorted(self.keys, key[k], "right")
                 row = int(np.searchsorted(offsets, starts[k], "right")) - 1 if high > low else 0
