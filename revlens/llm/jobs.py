@@ -13,10 +13,13 @@ from revlens.llm.excerpts import remove_repeated_passages
 from revlens.llm.fingerprints import fingerprint_versions
 from revlens.llm.jaccard import near_duplicate_components
 from revlens.llm.language import identify_language
+from revlens.llm.manifest import build_manifest, proof_digest, proven_root, record_digest
+from revlens.llm.packing import pack_pieces, token_pieces
 from revlens.llm.repeats import remove_repeated_strings
 from revlens.llm.sharding import even_cluster, shard_documents, with_new_region
 from revlens.llm.tokens import decode_texts, encode_texts
 from revlens.llm.webpages import extract_main_text
+from revlens.llm.whitening import whiten
 
 SHARDS = 8
 
@@ -96,3 +99,44 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, compared with an edited text and the next document."""
     return fingerprint_versions(_table(spark, data_dir, "documents"))
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of all documents, and whether it tells changed documents.
+
+    The documents whose checksum 7 divides are presented with a wrong length.
+    Each one's root is worked out from what is presented and the proof.
+    """
+    documents = _table(spark, data_dir, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaves = documents.withColumn("leaf", leaf(F.col("n_chars"))).select(
+        "doc_id", "lang", "leaf", F.when(changed, leaf(F.col("n_chars") + 1)).alias("presented"))
+    manifest = build_manifest(leaves, "lang", "doc_id")
+    found = manifest.withColumn("folded_root", proven_root(F.coalesce("presented", "leaf"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on its 32 main components, a row for each component.
+
+    Entries are taken in 64ths, as whole numbers.
+    """
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = F.forall("embedding", lambda c: ~F.isnan(c) & (F.abs(c) < float("inf")))
+    whole = F.transform("embedding", lambda c: F.floor(c * 64) + 1000000)
+    white = whiten(vectors.where(finite).withColumn("embedding", whole))
+    at = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
+    return white.select("vec_id", "n", "deviation", "identity_error", at).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's tokens go in training sequences of 2,048 tokens."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = token_pieces(documents, tokenizer or default_tokenizer())
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
