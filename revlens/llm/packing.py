@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import re
 from array import array
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -130,32 +132,44 @@ def is_dominated(filling: Filling, waste: int, left: Counter) -> bool:
 
 
 def fillings(room: int, left: Counter, waste: int, steps: Iterator[int]) -> Iterator[Filling]:
-    """Undominated ways to fill ``room`` from ``left``, longest lengths first,
-    leaving at most ``waste`` free, for as long as there are ``steps``."""
-    lengths = sorted((length for length, count in left.items() if count and length <= room), reverse=True)
-    stack: list[tuple[Filling, int, int]] = [((), room, 0)]
-    while stack and next(steps, None) is not None:
-        filling, free, at = stack.pop()
-        if free <= waste and not is_dominated(filling, free, left):
+    """Undominated ways to complete a sequence that has the longest length left
+    and ``room`` for more: longest lengths first, at most ``waste`` free, for as
+    long as there are ``steps``."""
+    longest = max(left)
+    lengths = sorted((length for length in left if length <= room), reverse=True)
+
+    def longer(filling: Filling, free: int, at: int) -> Iterator[tuple[Filling, int, int]]:
+        for k in range(max(at, bisect_left(lengths, -free, key=neg)), len(lengths)):
+            if left[lengths[k]] > filling.count(lengths[k]) + (lengths[k] == longest):
+                yield (*filling, lengths[k]), free - lengths[k], k
+
+    ways = [iter([((), room, 0)])]
+    while ways:
+        way = next(ways[-1], None)
+        if way is None:
+            ways.pop()
+            continue
+        if next(steps, None) is None:
+            return
+        filling, free, _ = way
+        if free <= waste and not is_dominated(filling, free, left - Counter([longest])):
             yield filling
-        options = [(k, length) for k, length in enumerate(lengths[at:], at)
-                   if length <= free and left[length] > filling.count(length)]
-        stack += [((*filling, length), free - length, k) for k, length in reversed(options)]
+        ways.append(longer(*way))
 
 
-def best_fit(left: Counter, limit: int) -> list[tuple[Filling, int]]:
+def best_fit(lengths: dict[int, int], limit: int) -> list[tuple[Filling, int]]:
     """Best-fit decreasing: the longest length first, then always the longest that fits."""
-    left, plan = +left, []
-    while left:
-        filling, free = [], limit
-        rest = left.copy()
-        while fitting := [length for length in rest if length <= free]:
-            filling.append(length := max(fitting))
-            free -= length
-            rest[length] -= 1
-            rest = +rest
+    left, plan = Counter(lengths), []
+    known = sorted(left)
+    while known:
+        filling, free, at = [], limit, len(known)
+        while (at := min(at, bisect_right(known, free)) - 1) >= 0:
+            if left[known[at]] > filling.count(known[at]):
+                filling.append(known[at])
+                free -= known[at]
+                at += 1
         plan.append((tuple(filling), _take(left, filling)))
-        left = +left
+        known = [length for length in known if length in left]
     return plan
 
 
@@ -165,6 +179,8 @@ def _take(left: Counter, filling: Filling | list[int]) -> int:
     times = min(left[length] // count for length, count in used.items())
     for length, count in used.items():
         left[length] -= times * count
+        if not left[length]:
+            del left[length]
     return times
 
 
@@ -175,57 +191,45 @@ def plan_sequences(lengths: dict[int, int], limit: int = LIMIT, steps: int = SEA
     more sequences than the tokens do, when all is searched, or after
     ``steps`` partial fillings; the best plan found so far is returned.
     """
+    left, budget = Counter(lengths), iter(range(steps))
     total = sum(length * count for length, count in lengths.items())
-    best = best_fit(Counter(lengths), limit)
+    best = best_fit(lengths, limit)
     fewest = sum(times for _, times in best)
-    budget = iter(range(steps))
-    branches = [_branches(+Counter(lengths), limit, (fewest - 1) * limit - total, budget)]
-    path: list[tuple[Filling, int, Counter, int]] = []
-    while branches and fewest * limit - total >= limit:
-        spare = (fewest - 1) * limit - total - (path[-1][3] if path else 0)
-        step = next(branches[-1], None)
-        if step is None:
-            branches.pop()
-            if path:
-                path.pop()
-            continue
-        filling, times, left, wasted = step
-        if wasted > spare:
-            continue
-        wasted += path[-1][3] if path else 0
-        if not left:
-            best = [(f, t) for f, t, _, _ in path] + [(filling, times)]
-            fewest = sum(t for _, t in best)
-            continue
-        path.append((filling, times, left, wasted))
-        branches.append(_branches(left, limit, (fewest - 1) * limit - total - wasted, budget))
+    path: list[tuple[Filling, int, int]] = []  # filling, times, room wasted up to there
+    ways = [_completions(left, limit, (fewest - 1) * limit - total, budget)]
+    while ways and fewest * limit - total >= limit:
+        filling = next(ways[-1], None)
+        if filling is None:
+            ways.pop()
+        else:
+            times = _take(left, filling)
+            wasted = (path[-1][2] if path else 0) + times * (limit - sum(filling))
+            path.append((filling, times, wasted))
+            spare = (fewest - 1) * limit - total - wasted
+            if left and spare >= 0:
+                ways.append(_completions(left, limit, spare, budget))
+                continue
+            if spare >= 0:
+                best = [(f, t) for f, t, _ in path]
+                fewest = sum(t for _, t in best)
+        if path:  # go back
+            filling, times, _ = path.pop()
+            left.update({length: times * count for length, count in Counter(filling).items()})
     return best
 
 
-def _branches(left: Counter, limit: int, spare: int, steps: Iterator[int]) -> Iterator[tuple[Filling, int, Counter, int]]:
-    """Ways to complete the sequence of the longest length left: (filling, times,
-    what is then left, room wasted), fullest first."""
-    if not left or spare < 0:
+def _completions(left: Counter, limit: int, spare: int, steps: Iterator[int]) -> Iterator[Filling]:
+    """Sequences with the longest length left, fullest first, wasting at most ``spare``."""
+    if not left:
         return
-    longest = max(left)
-    rest = left - Counter([longest])
-    tried = set()
-    for waste in _steps(min(spare, limit - longest)):
-        for filling in fillings(limit - longest, rest, waste, steps):
-            if filling in tried:
-                continue
-            tried.add(filling)
-            after = left.copy()
-            times = _take(after, whole := (longest, *filling))
-            yield whole, times, +after, times * (limit - sum(whole))
-
-
-def _steps(most: int) -> list[int]:
-    """Room to leave free: none at first, then ever more."""
-    steps = [0]
-    while steps[-1] < most:
-        steps.append(min(most, 4 * steps[-1] + 1))
-    return steps
+    longest, tried, waste = max(left), set(), 0
+    most = min(spare, limit - longest)
+    while waste <= most:
+        for filling in fillings(limit - longest, left, waste, steps):
+            if filling not in tried:
+                tried.add(filling)
+                yield (longest, *filling)
+        waste = min(most, 4 * waste + 1) if waste < most else most + 1
 
 
 def pack_pieces(pieces: DataFrame, limit: int = LIMIT, key: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
