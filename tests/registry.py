@@ -2,6 +2,7 @@
 
 from revlens.plans import corpus, features, ingest, profiling, sampling, scoring, words
 from revlens.streaming import ingest as streaming_ingest
+from revlens.streaming import scoring as streaming_scoring
 
 WITH_SQL = {
     "augmented_corpus": (corpus.augmented_corpus, corpus.AUGMENTED_CORPUS_SQL),
@@ -65,4 +66,5 @@ WITH_SQL = {
                                   streaming_ingest.INCREMENTAL_REVIEW_INGEST_SQL),
     "streaming_rating_counts": (streaming_ingest.streaming_rating_counts,
                                 streaming_ingest.STREAMING_RATING_COUNTS_SQL),
+    "stream_review_scoring": (streaming_scoring.stream_review_scoring, streaming_scoring.STREAM_REVIEW_SCORING_SQL),
 }
