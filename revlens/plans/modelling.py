@@ -7,6 +7,7 @@ afterwards; test rows are scored by a map-only transform.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -19,7 +20,8 @@ from revlens.operators.features import fit_tfidf, hashing_tf, kept_terms
 from revlens.operators.models import (fit_kernel_svm, fit_linear_svm, fit_logistic, fit_logistic_elastic_net,
                                       fit_naive_bayes, score_rows)
 from revlens.operators.prepare import union_all
-from revlens.operators.validation import learning_curve
+from revlens.operators.subsets import fit_kernel_svm_subsets, fit_logistic_subsets, fit_naive_bayes_subsets
+from revlens.operators.validation import Fit, learning_curve
 from revlens.operators.validation import learning_curve_summary as summarize_curve
 from revlens.plans.corpus import corpus_rows
 from revlens.plans.sampling import ROW_KEY, labelled_split
@@ -118,29 +120,29 @@ def sentiment_model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(out, *cached)
 
 
-def _tfidf_fit(fit_model):
-    """A learning-curve fit: vocabulary, IDF and model on the subset's rows."""
-    def fit(train: DataFrame):
-        tfidf = fit_tfidf(train, "terms", MAX_FEATURES)
-        train_f = tfidf.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-        fitted = fit_model(train_f)
-        return (lambda df: score_rows(fitted, tfidf.transform(df)), train_f.unpersist)
-    return fit
+CURVE_MODELS = {"logistic_regression": fit_logistic_subsets, "naive_bayes": fit_naive_bayes_subsets}
 
 
-CURVE_MODELS = {"logistic_regression": _tfidf_fit(fit_logistic), "naive_bayes": _tfidf_fit(fit_naive_bayes)}
+def _curve(spark: SparkSession, data_dir: str, fits: Mapping[str, Fit], k: int, seed: int) -> DataFrame:
+    rows = kept_terms(corpus_rows(spark, data_dir).filter(F.col("label").isNotNull()))
+    curve = learning_curve(rows.select(*ROW_KEY, "review_id", "label", "terms"), fits, ["review_id", *ROW_KEY], "label", k, seed,
+                           max_features=MAX_FEATURES)
+    rows.unpersist()
+    return curve
 
 
 def learning_curve_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Training and validation accuracy per model, training size and fold.
 
-    Every point fits its own vocabulary, IDF and model on its subset of the
-    labelled corpus; rows are tokenized once and kept for all 50 fits.
+    Every point has its own vocabulary, IDF and model on its subset of the
+    labelled corpus; the 25 subsets of a model are fitted together.
     """
-    rows = kept_terms(corpus_rows(spark, data_dir).filter(F.col("label").isNotNull()))
-    curve = learning_curve(rows.select(*ROW_KEY, "review_id", "label", "terms"), CURVE_MODELS, ["review_id", *ROW_KEY], "label", k, seed)
-    rows.unpersist()
-    return curve
+    return _curve(spark, data_dir, CURVE_MODELS, k, seed)
+
+
+def svm_learning_curve(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """The same curve for the RBF-kernel SVM, on the same rows, folds and subsets."""
+    return _curve(spark, data_dir, {"svm_rbf": fit_kernel_svm_subsets}, k, seed).drop("model")
 
 
 def learning_curve_summary_of(curve: DataFrame) -> DataFrame:
