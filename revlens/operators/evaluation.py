@@ -162,28 +162,32 @@ def roc_auc(pred: DataFrame, by: Sequence[str] = (), buckets: int | None = None)
                                   F.col("_area") / (F.col("_p") * F.col("_n"))).alias("auc"))
 
 
-def roc_auc_binned(pred: DataFrame, by: Sequence[str] = (), bins: int = 1 << 16) -> DataFrame:
-    """AUC from a fixed number of score bins, in one pass over the rows.
-
-    Scores map monotonically into (-1, 1) by s / (1 + |s|) and then into
-    ``bins`` equal bins, so any real-valued score works. One aggregation
-    counts positives and negatives per group and bin (map-side combined);
-    the running sum then runs over that table, which has at most ``bins``
-    rows per group whatever the data size, so a window per group is safe.
-    Ties inside a bin count half, which bounds the error by half the share
-    of positive-negative pairs sharing a bin. NULL for a one-class group.
+def roc_auc_binned(pred: DataFrame, by: Sequence[str] = (), bins: int = 1000, k: int = 8000) -> DataFrame:
+    """AUC from quantile sketches of the scores, in one pass over the rows.
+
+    A sketch of each class's scores takes about 100 KB however many rows there
+    are, and sketches merge. Each is read off at ``bins`` equally likely places,
+    and the area follows from these few scores, ties counting half. Sketches
+    know ranks, not distances, so it does not matter where scores crowd: ranks
+    are right to about 0.1% at this ``k``, and the area to about 0.3%. NULL for a
+    one-class group.
     """
     out_by = list(by)
     pred, by = _with_group(pred, by)
-    s = F.col("score")
-    squashed = s / (F.abs(s) + 1)
-    b = F.least(F.floor((squashed + 1) / 2 * bins), F.lit(bins - 1)).cast("int")
-    counts = pred.filter(s.isNotNull()).groupBy(*by, b.alias("_bin")).agg(
-        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
-    above = Window.partitionBy(*by).orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, 0)
-    run = counts.withColumn("pos_cum", F.sum("pos").over(above))
+    score = F.col("score").cast("double")
+    classes = {"pos": F.col("label") == 1, "neg": F.col("label") == 0}
+    sketches = [F.kll_sketch_agg_double(F.when(c, score), F.lit(k)).alias(name) for name, c in classes.items()]
+    found = pred.filter(score.isNotNull()).groupBy(*by).agg(*sketches, *[F.count_if(c).alias(f"n_{name}") for name, c in classes.items()])
+    places = F.lit([(i + 0.5) / bins for i in range(bins)])
+    read = lambda name: F.when(F.col(f"n_{name}") > 0, F.transform(
+        F.kll_sketch_get_quantile_double(name, places),
+        lambda v: F.struct(v.alias("score"), F.lit(int(name == "pos")).alias("pos"), F.lit(int(name == "neg")).alias("neg"))))
+    grid = F.flatten(F.array_compact(F.array(read("pos"), read("neg"))))
+    counts = found.select(*by, F.explode(grid).alias("at")).groupBy(*by, "at.score").agg(F.sum("at.pos").alias("pos"), F.sum("at.neg").alias("neg"))
+    above = Window.partitionBy(*by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)  # at most 2 * bins rows
     area = F.sum(F.col("neg") * (F.col("pos_cum") - F.col("pos") / 2.0))
-    agg = run.groupBy(*by).agg(area.alias("_area"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    agg = counts.withColumn("pos_cum", F.sum("pos").over(above)).groupBy(*by).agg(
+        area.alias("_area"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     out = agg.select(*by, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
                                  F.col("_area") / (F.col("_p") * F.col("_n"))).alias("auc_approx"))
     return _without_group(out, out_by)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revlens.functions.ratings import rating_label
 from revlens.operators import evaluation as ev
 from revlens.operators.prepare import union_all
+from revlens.operators.resampling import comparison_intervals
 from revlens.plans.sqlparts import WITH_EXPORTS_SQL
 from revlens.sources.exports import read_reviews, read_table, source_rank, table_path
 
@@ -165,16 +166,25 @@ FROM (SELECT model, label, AVG(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 EN
 GROUP BY model"""
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and weighted metrics per model over reviews all models scored.
+def _scored_by_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows of the reviews that all models scored.
 
     ``scored_rows`` comes out of a join on review_id, so the per-review count
     of models is a window over that same partitioning: no extra shuffle.
     """
     pred = _scored(spark, data_dir).filter(F.col("model").isin(*MODELS))
     n_models = F.count(F.lit(1)).over(Window.partitionBy("review_id"))
-    common = pred.withColumn("_m", n_models).filter(F.col("_m") == len(MODELS))
-    return ev.compare_models(common, ["model"])
+    return pred.withColumn("_m", n_models).filter(F.col("_m") == len(MODELS))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and weighted metrics per model over reviews all models scored."""
+    return ev.compare_models(_scored_by_all(spark, data_dir), ["model"])
+
+
+def model_comparison_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison with 95% intervals, and how surely each model leads."""
+    return comparison_intervals(_scored_by_all(spark, data_dir))
 
 
 MODEL_COMPARISON_SQL = SCORED_CTE_SQL.replace(
@@ -241,9 +251,8 @@ FROM run GROUP BY model"""
 
 
 def approx_roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC area per model from fixed score bins, one pass over the scores."""
-    out = ev.roc_auc_binned(_scored(spark, data_dir), ["model"])
-    return out.filter(F.col("auc_approx").isNotNull())
+    """ROC area per model from quantile sketches, one pass over the scores; null for one-class models."""
+    return ev.roc_auc_binned(_scored(spark, data_dir), ["model"])
 
 
 def score_histogram_bins(spark: SparkSession, data_dir: str) -> DataFrame:

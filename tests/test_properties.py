@@ -111,9 +111,9 @@ def test_binned_auc_close_to_exact(spark, data_root, dataset):
     data_dir = os.path.join(data_root, dataset)
     exact = {r["model"]: r["auc"] for r in scoring.roc_auc_by_model(spark, data_dir).collect()}
     approx = {r["model"]: r["auc_approx"] for r in scoring.approx_roc_auc_binned(spark, data_dir).collect()}
-    assert set(approx) == {m for m, v in exact.items() if v is not None}
+    assert set(approx) == set(exact)
     for m, v in approx.items():
-        assert abs(v - exact[m]) <= 0.005
+        assert v is None if exact[m] is None else abs(v - exact[m]) <= 0.005
 
 
 def _quality(pred):
