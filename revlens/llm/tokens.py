@@ -136,6 +136,11 @@ class Encoder:
             self.known[word] = known
         return known
 
+    def forget(self) -> None:
+        """Drop the remembered words: a worker lives on after its task, for others that need the memory."""
+        self.known.clear()
+        self.adjacent.clear()
+
     def encode(self, text: str) -> np.ndarray:
         parts = self.split_special.split(text) if self.split_special and "<" in text else [text]
         packed = []
@@ -209,12 +214,15 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
-        for batch in batches:
-            ids = [encoder.encode(text.as_py() or "") for text in batch.column("text")]
-            ends = np.r_[0, np.cumsum([len(i) for i in ids])].astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids or [np.empty(0, np.int32)])))
-            rest = batch.drop_columns(["text"])
-            yield pa.RecordBatch.from_arrays([*rest.columns, lists], [*rest.schema.names, "ids"])
+        try:
+            for batch in batches:
+                ids = [encoder.encode(text.as_py() or "") for text in batch.column("text")]
+                ends = np.r_[0, np.cumsum([len(i) for i in ids])].astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids or [np.empty(0, np.int32)])))
+                rest = batch.drop_columns(["text"])
+                yield pa.RecordBatch.from_arrays([*rest.columns, lists], [*rest.schema.names, "ids"])
+        finally:
+            encoder.forget()
 
     documents = documents.drop("ids")
     return documents.mapInArrow(encode, _types(documents.drop("text")) + "ids array<int>")
