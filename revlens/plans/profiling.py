@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.ratings import strip_outer_space
@@ -164,11 +164,16 @@ SELECT sentiment, COUNT(*) AS n, AVG(length(text)) AS avg_chars, CAST(MAX(length
 FROM corpus WHERE sentiment IS NOT NULL GROUP BY sentiment"""
 
 
+def dated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled primary reviews with the UTC month in which they were written."""
+    main = label_sentiment(complete(read_reviews(spark, data_dir, ["main"])["main"]))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("written") / 86400).cast("int"))
+    return main.filter(F.col("label").isNotNull() & F.col("written").isNotNull()).withColumn("month", F.trunc(day, "month"))
+
+
 def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled primary reviews per UTC month written, and their POSITIVE share."""
-    main = label_sentiment(complete(read_reviews(spark, data_dir, ["main"])["main"]))
-    rows = main.filter(F.col("label").isNotNull() & F.col("written").isNotNull())
-    out = (rows.groupBy(F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("written") / 86400).cast("int")), "month").alias("month"))
+    out = (dated_reviews(spark, data_dir).groupBy("month")
            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positive")))
     return out.select("month", "n", "positive", (F.col("positive") / F.col("n")).alias("pos_share"))
 
@@ -182,6 +187,55 @@ WHERE source = 'main' AND {TEXT_PRESENT_SQL} AND rating IN (1, 2, 3, 4, 5) AND w
 GROUP BY 1"""
 
 
+def _log_likelihood(k: Column, n: Column) -> Column:
+    """Of ``k`` successes in ``n`` trials at their own rate; 0 where all or none succeed."""
+    return F.when((k > 0) & (k < n), k * F.log(k / n) + (n - k) * F.log((n - k) / n)).otherwise(0.0)
+
+
+def product_sentiment_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which each product's POSITIVE share changed most, for better or worse.
+
+    Every month after a product's first splits its reviews into earlier and
+    later ones. The score is the likelihood ratio of two shares against one,
+    so a large change among many reviews beats a larger one among few. Reviews
+    are counted by product and month first; running sums see those counts only.
+    """
+    reviews = dated_reviews(spark, data_dir).select("review_id", "product_id", "month", "label").distinct()
+    months = reviews.groupBy("product_id", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("k"))
+    whole = Window.partitionBy("product_id")
+    before = whole.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    sides = months.select("product_id", "month", F.sum("n").over(before).alias("n1"), F.sum("k").over(before).alias("k1"),
+                          F.sum("n").over(whole).alias("n"), F.sum("k").over(whole).alias("k")).filter("n1 IS NOT NULL")
+    n1, k1, n, k = (F.col(c) for c in ("n1", "k1", "n", "k"))
+    score = F.round(2 * (_log_likelihood(k1, n1) + _log_likelihood(k - k1, n - n1) - _log_likelihood(k, n)), 6)
+    turn = F.struct("month", n1.alias("n_before"), (k1 / n1).alias("share_before"), (n - n1).alias("n_after"),
+                    ((k - k1) / (n - n1)).alias("share_after"), "score")
+    best = (sides.withColumn("score", score).filter("score > 0").groupBy("product_id")
+            .agg(F.max_by(turn, F.struct("score", -F.unix_date("month"))).alias("turn")))
+    return best.join(_products(spark, data_dir).select("product_id", "name"), "product_id", "left").select("product_id", "name", "turn.*")
+
+
+PRODUCT_SENTIMENT_TURNS_SQL = WITH_EXPORTS_SQL + f"""
+, reviews AS (SELECT DISTINCT review_id, product_id, CAST(date_trunc('month', written) AS DATE) AS month,
+                     CASE WHEN rating IN (4, 5) THEN 1 ELSE 0 END AS label
+              FROM export_rows
+              WHERE source = 'main' AND {TEXT_PRESENT_SQL} AND rating IN (1, 2, 3, 4, 5) AND written IS NOT NULL)
+, turns AS (SELECT DISTINCT product_id, month FROM reviews)
+, sides AS (SELECT t.product_id, t.month, COUNT(*) FILTER (WHERE r.month < t.month) AS n1,
+                   COUNT(*) FILTER (WHERE r.month < t.month AND label = 1) AS k1,
+                   COUNT(*) FILTER (WHERE r.month >= t.month) AS n2,
+                   COUNT(*) FILTER (WHERE r.month >= t.month AND label = 1) AS k2
+            FROM turns t JOIN reviews r USING (product_id) GROUP BY ALL HAVING n1 > 0)
+, parts AS (SELECT *, unnest([[1, k1, n1], [1, n1 - k1, n1], [1, k2, n2], [1, n2 - k2, n2],
+                              [-1, k1 + k2, n1 + n2], [-1, n1 + n2 - k1 - k2, n1 + n2]]) AS p FROM sides)
+, scored AS (SELECT product_id, month, n1, k1, n2, k2,
+                    round(2 * SUM(CASE WHEN p[2] > 0 THEN p[1] * p[2] * ln(p[2] / p[3]) ELSE 0 END), 6) AS score
+             FROM parts GROUP BY ALL)
+SELECT s.product_id, p.name, s.month, n1 AS n_before, k1 / n1 AS share_before, n2 AS n_after, k2 / n2 AS share_after, score
+FROM scored s LEFT JOIN products p USING (product_id) WHERE score > 0
+QUALIFY row_number() OVER (PARTITION BY s.product_id ORDER BY score DESC, s.month) = 1"""
+
+
 def rating_distribution_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating counts for the primary export, each filtered supplement, and the corpus."""
     rows = read_reviews(spark, data_dir)

@@ -1,6 +1,6 @@
 """Jobs that have reference SQL, by name: (job function, SQL text)."""
 
-from revlens.plans import corpus, features, ingest, profiling, sampling, scoring, words
+from revlens.plans import conflicts, corpus, features, ingest, profiling, sampling, scoring, words
 from revlens.streaming import ingest as streaming_ingest
 from revlens.streaming import scoring as streaming_scoring
 
@@ -28,6 +28,8 @@ WITH_SQL = {
     "brand_sentiment_share": (profiling.brand_sentiment_share, profiling.BRAND_SENTIMENT_SHARE_SQL),
     "review_length_by_sentiment": (profiling.review_length_by_sentiment, profiling.REVIEW_LENGTH_BY_SENTIMENT_SQL),
     "monthly_sentiment_trend": (profiling.monthly_sentiment_trend, profiling.MONTHLY_SENTIMENT_TREND_SQL),
+    "product_sentiment_turns": (profiling.product_sentiment_turns, profiling.PRODUCT_SENTIMENT_TURNS_SQL),
+    "rating_text_conflicts": (conflicts.rating_text_conflicts, conflicts.RATING_TEXT_CONFLICTS_SQL),
     "rating_distribution_by_stage": (profiling.rating_distribution_by_stage,
                                      profiling.RATING_DISTRIBUTION_BY_STAGE_SQL),
     "scored_test_rows": (scoring.scored_test_rows, scoring.SCORED_TEST_ROWS_SQL),
