@@ -11,8 +11,8 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import IDF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IDF, StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import evaluation as ev
@@ -26,6 +26,7 @@ from revlens.operators.validation import learning_curve_summary as summarize_cur
 from revlens.plans.corpus import corpus_rows
 from revlens.plans.sampling import ROW_KEY, labelled_split
 from revlens.session import materialize
+from revlens.sources.exports import table_path
 
 MAX_FEATURES = 5000
 OUTPUT = ["review_id", "source", "label", "score", "prediction"]
@@ -37,12 +38,22 @@ def split_features(spark: SparkSession, data_dir: str, max_features: int = MAX_F
     The cached tables (tokenized rows, training features) serve the fits'
     repeated passes; callers release them once their result is saved.
     """
-    rows = kept_terms(labelled_split(spark, data_dir).withColumn("_key", F.concat_ws(":", *ROW_KEY)))
+    rows = split_terms(spark, data_dir)
+    tfidf, train_f, test_f = featured_split(rows, max_features)
+    return tfidf, train_f, test_f, (rows, train_f)
+
+
+def split_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenized labelled rows with their ``split``, persisted."""
+    return kept_terms(labelled_split(spark, data_dir).withColumn("_key", F.concat_ws(":", *ROW_KEY)))
+
+
+def featured_split(rows: DataFrame, max_features: int = MAX_FEATURES):
+    """(tfidf model fitted on the training rows, those rows with features, persisted, test rows with features)."""
     train = rows.filter(F.col("split") == "train")
-    test = rows.filter(F.col("split") == "test")
     tfidf = fit_tfidf(train, "terms", max_features)
     train_f = tfidf.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-    return tfidf, train_f, tfidf.transform(test), (rows, train_f)
+    return tfidf, train_f, tfidf.transform(rows.filter(F.col("split") == "test"))
 
 
 def _score_test(fitted, test_f: DataFrame, cached=()) -> DataFrame:
@@ -108,7 +119,15 @@ def fit_benchmark_models(train: DataFrame) -> dict:
 
 def sentiment_model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and class on the test rows: precision, recall, F1, support, accuracy."""
-    _, train, test, cached = split_features(spark, data_dir)
+    rows = split_terms(spark, data_dir)
+    report = benchmark_report(rows)
+    rows.unpersist()
+    return report
+
+
+def benchmark_report(rows: DataFrame) -> DataFrame:
+    """Fit the three classifiers on the training rows' ``terms`` and judge them on the test rows; saved."""
+    _, train, test = featured_split(rows)
     models = fit_benchmark_models(train)
     preds = union_all(*[score_rows(m, test).select(F.lit(name).alias("model"), "label", "score", "prediction")
                         for name, m in models.items()])
@@ -117,7 +136,43 @@ def sentiment_model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     per_class = report.filter(F.col("row_name").isin("NEGATIVE", "POSITIVE"))
     out = per_class.join(acc, "model").select("model", F.col("row_name").alias("sentiment"), "precision",
                                               "recall", "f1", "support", "accuracy")
-    return materialize(out, *cached)
+    return materialize(out, train)
+
+
+def word_pairs(words: str) -> Column:
+    """Every two neighbouring terms, joined by a space."""
+    following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+    pairs = F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.filter(pairs, lambda pair: pair.isNotNull())  # the last term has no neighbour
+
+
+def feature_sets(rows: DataFrame, stop_terms: DataFrame) -> dict[str, DataFrame]:
+    """``rows`` with their ``terms`` as they are, without stop words, and with neighbouring pairs added.
+
+    ``stop_terms`` is a hand-kept list with a column ``term``; its case does not matter.
+    """
+    stop = [r["term"] for r in stop_terms.select(F.lower("term").alias("term")).dropna().distinct().collect()]
+    remover = StopWordsRemover(inputCol="terms", outputCol="_left", stopWords=stop, caseSensitive=True)
+    return {
+        "words": rows,
+        "no_stop_words": remover.transform(rows).drop("terms").withColumnRenamed("_left", "terms"),
+        "words_and_pairs": rows.withColumn("terms", F.concat("terms", word_pairs("terms"))),
+    }
+
+
+def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the benchmark's models for each feature set.
+
+    Every feature set has its own vocabulary and IDF from the training rows,
+    and all are judged on the same test rows. Texts are tokenized once.
+    """
+    rows = split_terms(spark, data_dir)
+    stop_terms = spark.read.parquet(table_path(data_dir, "stop_terms"))
+    reports = [benchmark_report(changed).select(F.lit(name).alias("feature_set"), "model", "sentiment", "precision",
+                                                "recall", "f1", "support")
+               for name, changed in feature_sets(rows, stop_terms).items()]
+    rows.unpersist()
+    return union_all(*reports)
 
 
 CURVE_MODELS = {"logistic_regression": fit_logistic_subsets, "naive_bayes": fit_naive_bayes_subsets}
