@@ -1,11 +1,12 @@
 """Main-text extraction with page templates deduced from each host's pages.
 
-Elements found exactly once, and blocks of text found at the same path, on
-nearly all pages of a host are its template: their occurrence vectors are
-all ones but for a few deviating pages. What differs between pages sits in
-the slots they leave. The article is the innermost template element that
-holds most of the host's text outside menus, notices and the like, without
-the template's own text.
+The tokens of a page are its elements and its blocks of text. Tokens that
+occur equally often on each page of a host have one occurrence vector and
+form a class. A class that holds markup is a layer of the template: all pages
+have the outermost one, some pages have further ones. Text in such a class is
+the template's own; what differs between pages fills the slots. The article is
+the innermost element of the outermost layer that holds most of the host's
+text outside menus, notices and the like.
 """
 
 from __future__ import annotations
@@ -17,28 +18,39 @@ from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.session import materialize
+
 MAIN_SHARE = 0.9
-TEMPLATE_SHARE = 0.9  # of a host's pages that have what belongs to its template
-TEMPLATE_PAGES = 8  # that must share a text before it counts as the template's
+ALL_SHARE = 0.9  # of a host's pages count as all, so a few deviating pages change nothing
+LAYER_SHARE = 0.1  # of a host's pages, at least, have each layer of its template
+LAYER_PAGES = 3  # that share a text, at least, show a pattern; two may just be copies
+DEEPEST = 512  # elements inside one another; further ones count as siblings, as in browsers
+# A quote opens a value only after "=", and what is never closed ends with the page. No branch reads a page's rest
+# in vain, so time grows with the page's length, however broken it is.
 PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.I | re.S)
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|[^<]+|<", re.I | re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]+)""", re.I)
 # Elements, and whole names in class, id or role, that mark everything but the article.
-ASIDE_TAGS = frozenset("nav header footer aside form button select menu dialog head".split())
+ASIDE_TAGS = frozenset("nav header footer aside button select menu dialog head label legend".split())
 ASIDE_WORD = (
     r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav|navbar|navigation|newsletter"
     r"|notices?|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)")
-ASIDE_NAMES = re.compile(rf"(?:^|\s){ASIDE_WORD}(?:[_-]{ASIDE_WORD})*(?:$|\s)", re.I)
+PLAIN_WORD = r"(?:site|user|reader|global|top|bottom|left|right|list|slot|box|item|unit|block|area|section|wrap|wrapper|container|widget|\d+)"
+ASIDE_NAMES = re.compile(rf"(?:^|\s)(?:{PLAIN_WORD}[_-])*{ASIDE_WORD}(?:[_-](?:{ASIDE_WORD}|{PLAIN_WORD}))*(?:$|\s)", re.I)
 # Elements that hold an article or more, whatever their names say.
 WHOLE_TAGS = frozenset("html body main article".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong"
                    " sub sup time u var wbr".split())
 # Elements that hold one block of an article, never a whole one.
 BLOCKS = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre tr td th caption figcaption hr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose text names what follows. It belongs to the article even if all pages have it.
+CAPTIONS = HEADINGS | {"dt", "th", "caption"}
+IN_ARTICLE_HEADER = -1  # the mark of an article's own header, of which only the headings are kept
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -60,10 +72,16 @@ def walk(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...] | None, b
                     stack.pop()
                 labels = " ".join(NAMED.findall(piece[4])) if piece[4] else ""
                 marks = stack[-1][2] if stack else ()
-                if tag in ASIDE_TAGS:
+                if tag == "header" and marks is not None and any(s[0] == "article" for s in stack):
+                    marks = (*marks, IN_ARTICLE_HEADER)
+                elif tag in ASIDE_TAGS:
                     marks = None
-                elif marks is not None and labels and tag not in WHOLE_TAGS and ASIDE_NAMES.search(labels):
+                elif marks and tag in HEADINGS:
+                    marks = tuple(mark for mark in marks if mark != IN_ARTICLE_HEADER)
+                elif marks is not None and (tag == "form" or labels and tag not in WHOLE_TAGS and ASIDE_NAMES.search(labels)):
                     marks = (*marks, piece.start())
+                if len(stack) == DEEPEST:
+                    stack.pop()
                 stack.append((tag, f"{tag}.{labels}" if labels else tag, marks))
             names = tuple(s[1] for s in stack)
             yield names, stack[-1][2] if stack else (), tag not in INLINE, " " if tag == "br" else ""
@@ -73,13 +91,14 @@ def walk(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...] | None, b
 
 def asides(letters: Counter) -> set[tuple[int, ...]]:
     """The marks, of those with so many letters each, that stand for an aside.
-    An element that holds most of the page's text is none, whatever its name."""
+    An element that holds most of the page's text is none, whatever its name,
+    and nor is a form around the whole page."""
     held = Counter()
     for marks, n in letters.items():
         for mark in marks:
             held[mark] += n
     least = MAIN_SHARE * letters.total()
-    return {marks for marks in letters if any(held[mark] < least or not least for mark in marks)}
+    return {marks for marks in letters if any(mark == IN_ARTICLE_HEADER or held[mark] < least or not least for mark in marks)}
 
 
 def element_counts(steps: Iterable[tuple]) -> tuple[Counter, Counter, dict[str, int]]:
@@ -133,23 +152,32 @@ def block_key(path: str, line: str) -> int:
 
 def main_text(page: str, main: str | None, constant: Collection[int] = ()) -> str:
     """The blocks of ``text_blocks``, one a line, without those whose keys are
-    ``constant``. A page with no others keeps them: it is a copy, not a template."""
+    ``constant``. A page that they fill by half or more keeps them: it is one of
+    several copies, and what they share is no template."""
     blocks = text_blocks(walk(page), main)
     own = [line for path, line in blocks if block_key(path, line) not in constant] if constant else []
-    return "\n".join(own or [line for _, line in blocks])
+    whole = [line for _, line in blocks]
+    return "\n".join(own if 2 * sum(map(len, own)) > sum(map(len, whole)) else whole)
+
+
+def page_tokens(page: str) -> Iterator[tuple[str | None, int | None, int, int, int]]:
+    """(element, key of a block of text, times on the page, letters, depth); one of the first two is None."""
+    steps = list(walk(page))
+    opened, letters, depth = element_counts(steps)
+    for name, n in opened.items():
+        yield name, None, n, letters[name], depth[name]
+    blocks = Counter(block_key(path, line) for path, line in text_blocks(steps, None) if CAPTIONS.isdisjoint(path.split("/")))
+    for block, n in blocks.items():
+        yield None, block, n, 0, 0
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["site", "page_key", "element", "block", "n", "letters", "depth"]
+    types = [pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 4]
     for batch in batches:
-        rows = []
-        for site, key, page in zip(*(batch.column(c).to_pylist() for c in ("site", "page_key", "html"))):
-            steps = list(walk(page or ""))
-            opened, letters, depth = element_counts(steps)
-            rows += [(site, key if n == 1 else None, name, None, letters[name], depth[name]) for name, n in opened.items()]
-            rows += [(site, key, None, block, 0, 0) for block in {block_key(*b) for b in text_blocks(steps, None)}]
-        columns = list(zip(*rows)) or [()] * 6
-        types = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["site", "page_key", "element", "block", "letters", "depth"])
+        rows = [(site, key, *token) for site, key, page in zip(*(batch.column(c).to_pylist() for c in names[:2] + ["html"]))
+                for token in page_tokens(page or "")]
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 7, types)], names)
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,23 +188,29 @@ def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``site, main, constant``: the template element that holds each site's
-    articles, and the keys of the template's own blocks of text.
+    """``site, main, constant``: the element that holds each site's articles,
+    and the keys of the template's own blocks of text.
 
     ``pages`` has columns site, page_key and html. Rows with one page_key are
-    versions of one page and count once.
+    versions of one page and count once. A token's occurrence vector is kept as
+    one number, the combined hashes of its pages and counts there.
     """
-    counts = pages.mapInArrow(_count_batches, "site string, page_key long, element string, block long, letters long, depth long")
-    classes = counts.groupBy("site", "element", "block").agg(
-        F.count_distinct("page_key").alias("pages"), F.sum("letters").alias("letters"), F.max("depth").alias("depth"))
-    site = Window.partitionBy("site")
-    template = (
-        classes.where((F.col("element").isNotNull()) | (F.col("pages") >= TEMPLATE_PAGES))
-        .withColumn("of", F.max("pages").over(site)).withColumn("all", F.max("letters").over(site))
-        .where(F.col("pages") >= TEMPLATE_SHARE * F.col("of")))
-    holds = F.col("element").isNotNull() & (F.col("letters") >= MAIN_SHARE * F.col("all"))
-    return template.groupBy("site").agg(
-        F.max_by("element", F.when(holds, F.struct("depth", "element"))).alias("main"), F.collect_list("block").alias("constant"))
+    counts = pages.mapInArrow(_count_batches, "site string, page_key long, element string, block long, n long, letters long, depth long")
+    once = counts.groupBy("site", "element", "block", "page_key").agg(*(F.max(c).alias(c) for c in ("n", "letters", "depth")))
+    tokens = materialize(once.groupBy("site", "element", "block").agg(
+        F.count("*").alias("pages"), F.count_if(F.col("n") == 1).alias("single"), F.sum("letters").alias("letters"),
+        F.max("depth").alias("depth"), F.bit_xor(F.xxhash64("page_key", "n")).alias("vector"),
+    ).where(F.col("element").isNotNull() | (F.col("pages") >= LAYER_PAGES)))
+    sites = tokens.groupBy("site").agg(F.max("pages").alias("of"), F.max("letters").alias("all"))
+    tokens = tokens.join(sites, "site").where(F.col("pages") >= LAYER_SHARE * F.col("of"))
+    everywhere = F.col("pages") >= ALL_SHARE * F.col("of")
+    layers = tokens.groupBy("site", F.when(~everywhere, F.col("vector")).alias("vector")).agg(
+        F.max_by("element", F.when(
+            everywhere & (F.col("single") >= ALL_SHARE * F.col("of")) & (F.col("letters") >= MAIN_SHARE * F.col("all")),
+            F.struct("depth", "element"))).alias("main"),
+        F.count("element").alias("elements"), F.collect_list("block").alias("constant"))
+    return layers.where("elements > 0").groupBy("site").agg(
+        F.max("main").alias("main"), F.flatten(F.collect_list("constant")).alias("constant"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -184,13 +218,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``text`` is the page's article, one block a line, character references
     decoded and white space collapsed; empty if there is none or html is
-    null. Text that nearly all pages of a host share is left out. Pages without
+    null. Text of the host's template is left out, but for headings. Pages without
     a url share one template. Repeated rows are each extracted. Other columns are ignored.
+    Templates are saved first, so that Spark knows their size before it joins them to the pages.
     """
     keyed = pages.select(
         "page_id", "url", "html",
         F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)).alias("site"))
-    templates = site_templates(keyed.select(
-        "site", F.xxhash64(F.coalesce("url", F.col("page_id").cast("string"))).alias("page_key"), "html"))
+    templates = materialize(site_templates(keyed.select(
+        "site", F.xxhash64(F.coalesce("url", F.col("page_id").cast("string"))).alias("page_key"), "html")))
     return keyed.join(templates, "site", "left").select("page_id", "url", "html", "main", "constant").mapInArrow(
         _text_batches, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string")
