@@ -3,13 +3,15 @@
 A random walk over a text's characters (the CGK embedding) turns few edits
 into few differing symbols, so sampled symbols of the walk make hash keys
 that a copied and an edited passage often share. Every word of a document
-starts a walk, and so does every word of an item, which gives each item many
-chances to be met. Hashes of an item's first bytes meet every exact copy,
+starts several independent walks, and so does every word of an item: a window
+as long as the item is met wherever one of them agrees. The number of walks
+follows from the share of edited items to be found. Hashes of an item's first bytes meet every exact copy,
 however short the item. What meets is verified by exact edit distance.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -21,19 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.hashing import IS_SPACE, LOWER, mix, prefix_hash, span_hash, text_chunks
+from revlens.session import materialize
 
-STEPS = 64
-SAMPLED = 20
-TABLES = 4
-PREFIXES = np.array([1, 2, 4, 8, 16, 32])
+STEPS = 32
+SAMPLED = 14
 MAX_EDITS = 0.15
+# Walks from each word, so that an item of ITEM_WORDS words with MAX_EDITS edits is met with the chance RECALL. A walk
+# passes about STEPS / 2 letters and surely agrees if none of them was edited.
+RECALL, ITEM_WORDS = 0.99, 20
+WALKS = math.ceil(math.log(1 - RECALL) / (ITEM_WORDS * math.log(1 - (1 - MAX_EDITS) ** (STEPS / 2))))
+PREFIXES = np.array([1, 2, 4, 8, 16, 32])
 BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
 
-_random = np.random.default_rng(987654321)
-MOVES = _random.integers(0, 2, (STEPS, 256), dtype=np.int32)
-MOVES[:, 32] = 1
-SAMPLES = [np.sort(_random.choice(STEPS, SAMPLED, replace=False)) for _ in range(TABLES)]
+_random = np.random.default_rng(5)
+# For each walk: whether it moves on, by step and symbol, and the steps whose symbols are sampled.
+MOVES = [(_random.integers(0, 2, (STEPS, 256)), frozenset(_random.choice(STEPS, SAMPLED, replace=False).tolist())) for _ in range(WALKS)]
 
 
 def normalized(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,18 +51,17 @@ def normalized(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def walk_keys(data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """A key for each start and table: sampled symbols of the random walk."""
+    """A key for each start, walk by walk: sampled symbols of the random walk."""
     text = np.r_[data, np.zeros(STEPS + 1, np.uint8)]
-    at = starts.astype(np.int64)
-    keys = [np.full(len(starts), k + 1, dtype=np.uint64) for k in range(TABLES)]
-    for step in range(STEPS):
-        symbol = text[at]
-        for key, sample in zip(keys, SAMPLES):
-            if step in sample:
+    for walk, (moves, sampled) in enumerate(MOVES):
+        at, key = starts.astype(np.int64), np.full(len(starts), walk + 1, dtype=np.uint64)
+        for step in range(STEPS):
+            symbol = text[at]
+            if step in sampled:
                 key *= np.uint64(0x9E3779B97F4A7C15)
                 key += symbol
-        at += MOVES[step][symbol]
-    return map(mix, keys)
+            at += moves[step][symbol]
+        yield mix(key)
 
 
 def prefix_keys(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
@@ -106,7 +110,7 @@ class ItemIndex:
             reach = np.minimum(offsets[row + 1] - starts, STEPS)
             usable = (reach >= STEPS // 2 + 4) | (starts == offsets[row])
             number = row + len(self.texts)
-            for table, key in enumerate(walk_keys(data, starts)):
+            for key in walk_keys(data, starts):
                 keys.append(key[usable])
                 places.append(np.stack([number, starts - offsets[row]], axis=1)[usable])
             first = np.flatnonzero(np.diff(row, prepend=-1))
@@ -131,10 +135,12 @@ class ItemIndex:
         found: dict[tuple[int, int], int] = {}
         tried = set()
         for key in chain(walk_keys(data, starts), (prefix_keys(data, starts, size) for size in sorted(self.prefixes))):
-            for k in np.flatnonzero(self.maybe[key >> np.uint64(64 - FILTER_BITS)]).tolist():
-                low, high = np.searchsorted(self.keys, key[k], "left"), np.searchsorted(self.keys, key[k], "right")
-                row = int(np.searchsorted(offsets, starts[k], "right")) - 1 if high > low else 0
-                for number, shift in self.places[low:high].tolist():
+            met = np.flatnonzero(self.maybe[key >> np.uint64(64 - FILTER_BITS)])
+            low, high = np.searchsorted(self.keys, key[met], "left"), np.searchsorted(self.keys, key[met], "right")
+            met, low, high = (x[high > low] for x in (met, low, high))
+            rows = np.searchsorted(offsets, starts[met], "right") - 1
+            for k, row, a, b in zip(met.tolist(), rows.tolist(), low.tolist(), high.tolist()):
+                for number, shift in self.places[a:b].tolist():
                     item = self.texts[number]
                     slack = int(len(item) * most) + 1
                     begin = int(starts[k]) - shift
@@ -153,8 +159,10 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, most: float
 
     An item is found where at most ``most`` of its length must be edited,
     case and white space aside. Null or empty texts and items match nothing;
-    repeated documents and items each give their own rows. Items are taken
-    in blocks of BLOCK_BYTES of text, each block against all documents.
+    repeated documents and items each give their own rows. Exact copies that
+    start at a word are always found, edited ones with about the chance RECALL.
+    Items are taken in blocks of BLOCK_BYTES of text, each block against all
+    documents; a block's result is saved and its items released before the next.
     """
     items = benchmark.select("item_id", "text").where("length(trim(text)) > 0")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -175,6 +183,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, most: float
                          pa.array([index.ids[h[1]] for h in hits], pa.int64()), pa.array([h[2] for h in hits], pa.int64())],
                         ["doc_id", "item_id", "edits"])
 
-        return documents.select("doc_id", "text").mapInArrow(search, f"{kinds}, edits long")
+        found = materialize(documents.select("doc_id", "text").mapInArrow(search, f"{kinds}, edits long"))
+        shared.destroy()
+        return found
 
     return reduce(DataFrame.unionByName, [find(k) for k in range(blocks)])
