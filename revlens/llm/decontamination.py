@@ -33,6 +33,7 @@ MAX_EDITS = 0.15
 RECALL, ITEM_WORDS = 0.99, 20
 WALKS = math.ceil(math.log(1 - RECALL) / (ITEM_WORDS * math.log(1 - (1 - MAX_EDITS) ** (STEPS / 2))))
 PREFIXES = np.array([1, 2, 4, 8, 16, 32])
+GRAM = 4
 BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
 
@@ -96,6 +97,13 @@ def edits(item: bytes, text: bytes) -> int:
     return best
 
 
+def may_hold(item: bytes, text: bytes, most: float) -> bool:
+    """False only if ``text`` surely has no part within ``most`` of the item's
+    length in edits: each edit changes at most GRAM of the item's grams."""
+    grams = {text[k:k + GRAM] for k in range(len(text) - GRAM + 1)}
+    return sum(item[k:k + GRAM] not in grams for k in range(len(item) - GRAM + 1)) <= GRAM * most * len(item)
+
+
 class ItemIndex:
     """The keys of all word starts of some items, and of the first bytes of each."""
 
@@ -147,8 +155,10 @@ class ItemIndex:
                     if (row, number) in found and found[row, number] == 0 or (row, number, begin // (slack + 1)) in tried or not item:
                         continue
                     tried.add((row, number, begin // (slack + 1)))
-                    text = data[max(int(offsets[row]), begin - 2 * slack):min(int(offsets[row + 1]), begin + len(item) + 2 * slack)]
-                    apart = edits(item, text.tobytes())
+                    text = data[max(int(offsets[row]), begin - 2 * slack):min(int(offsets[row + 1]), begin + len(item) + 2 * slack)].tobytes()
+                    if not may_hold(item, text, most):
+                        continue
+                    apart = edits(item, text)
                     if apart <= most * len(item):
                         found[row, number] = min(apart, found.get((row, number), apart))
         return ((row, number, apart) for (row, number), apart in found.items())
