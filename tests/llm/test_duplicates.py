@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from revlens.llm.excerpts import PASSAGE_WORDS, first_documents, remove_repeated_passages
-from revlens.llm.jaccard import near_duplicate_components, spanning_links
+from revlens.llm.jaccard import _dealt_by_rarest, near_duplicate_components, rarest_shingles, spanning_links
 from revlens.llm.passages import PIECE_UNITS, repeated_windows
 from revlens.llm.repeats import REPEAT_BYTES, equal_neighbours, remove_repeated_strings
 from revlens.llm.suffixes import FMIndex, suffix_array
@@ -59,6 +59,32 @@ def test_near_copies(documents, odd_rows):
         5: 2, 2: 2, 9: 2, None: 2, 7: 7, 3: 3, 4: 4, 8: 8, 10: 8, 11: 11, 12: 12, 13: 13}
 
 
+def test_similar_sets_share_one_of_their_rarest_shingles():
+    rng = np.random.default_rng(5)
+    sets = [np.sort(rng.choice(40, rng.integers(1, 36), replace=False)).astype(np.uint64) for _ in range(150)]
+    sizes = np.array([len(s) for s in sets])
+    for common in ([], [3, 8, 9, 30]):
+        keys, owners = rarest_shingles(np.concatenate(sets), sizes, np.array(common, np.uint64), np.arange(len(common)) + 5)
+        near = 0
+        for a, b in combinations(range(len(sets)), 2):
+            both = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * both >= 75 * (sizes[a] + sizes[b] - both):
+                near += 1
+                assert np.isin(keys[owners == a], keys[owners == b]).any()
+        assert near
+
+
+def test_texts_that_only_share_a_phrase_are_not_listed_together(spark):
+    """Made-up texts around one long phrase; every fiftieth is a near copy of the text ahead of it."""
+    rng = random.Random(3)
+    phrase, rows = [f"p{k}" for k in range(30)], []
+    for k in range(500):
+        own = [*own[:-1], "changed"] if k % 50 == 1 else [f"w{rng.randrange(10 ** 6)}" for _ in range(40)]
+        rows.append((k, " ".join([*phrase, *own])))
+    lists = _dealt_by_rarest(spark.createDataFrame(rows, "member long, text string"), 1 << 17).collect()
+    assert {(r.hub, r.member) for r in lists} == {(k - k % 50, k) for k in range(500) if k % 50 < 2}
+
+
 def test_near_copies_of_no_documents(documents):
     assert near_duplicate_components(documents([])).collect() == []
 
